@@ -155,7 +155,14 @@ def mark_lead(open_versions: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def source_side(source: DataFrame, quarantined_keys: DataFrame | None, spec: HistorySpec) -> DataFrame:
-    """Source rows flagged ``quarantined=False`` plus quarantined keys with NULL payload."""
+    """Source rows flagged ``quarantined=False`` plus quarantined keys with NULL payload.
+
+    A source that already carries a boolean ``quarantined`` column (one row
+    per key, payload NULL where quarantined) is used as it is, so a cleaned
+    extract is scanned once.
+    """
+    if QUARANTINED in source.columns:
+        return source
     src = source.withColumn(QUARANTINED, F.lit(False))
     if quarantined_keys is not None:
         q = quarantined_keys.select(*spec.key).withColumn(QUARANTINED, F.lit(True))
@@ -215,7 +222,7 @@ def advance_open(open_versions: DataFrame, source: DataFrame, spec: HistorySpec,
     run_ts = _as_column(run_ts)
     source_columns = [c for c in source.columns if c != QUARANTINED]
     layout = spec.layout(source_columns)
-    src = source_side(source.select(*source_columns), quarantined_keys, spec)
+    src = source_side(source, quarantined_keys, spec)
     ov = open_versions
     for c in spec.tracked_columns(source_columns):
         if c not in ov.columns:
@@ -286,7 +293,7 @@ def stage_changeset(open_versions: DataFrame, source: DataFrame, spec: HistorySp
     run_ts = _as_column(run_ts)
     source_columns = [c for c in source.columns if c != QUARANTINED]
     layout = spec.layout(source_columns)
-    src = source_side(source.select(*source_columns), quarantined_keys, spec)
+    src = source_side(source, quarantined_keys, spec)
     t = _run_terms(open_versions, src, source_columns, spec, run_ts)
     new_cols = new_version_columns(spec, source_columns, "s", t["vt"], source.schema)
 

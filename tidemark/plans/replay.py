@@ -80,6 +80,7 @@ class ClassifiedExtracts:
         self.landed_by_clock = landed_by_clock
         self.store = RunStore(spark, f"{source.table}_classified", root=root, base_dir=base_dir,
                               landed_by_clock=landed_by_clock, key=source.key, payload=source.payload)
+        self._table: DataFrame | None = None
 
     def compute(self) -> DataFrame:
         extract = read_table(self.spark, self.base_dir, self.source.table)
@@ -92,9 +93,11 @@ class ClassifiedExtracts:
         return classify_keys(extract, ["extract_id"], list(self.source.key), list(self.source.payload))
 
     def table(self) -> DataFrame:
-        if not self.store.is_committed("all"):
-            self.store.write(self.compute(), "all", partition_by=["extract_id"])
-        return self.store.read("all")
+        if self._table is None:
+            if not self.store.is_committed("all"):
+                self.store.write(self.compute(), "all", partition_by=["extract_id"])
+            self._table = self.store.read("all")
+        return self._table
 
     def clean(self, k: int | None = None) -> DataFrame:
         t = self.table()
@@ -103,6 +106,12 @@ class ClassifiedExtracts:
         return t.where(~F.col("quarantined")).select(
             "extract_id", *[F.col(f"row.{c}").alias(c) for c in self.source.columns])
 
+    def flagged(self, k: int) -> DataFrame:
+        """Extract k as one row per key: its clean payload (NULL if quarantined) and the flag."""
+        t = self.table().where(F.col("extract_id") == k)
+        key = list(self.source.key)
+        return t.select(*key, *[F.col(f"row.{c}").alias(c) for c in self.source.payload], "quarantined")
+
     def quarantined_keys(self, k: int) -> DataFrame:
         return (self.table().where((F.col("extract_id") == k) & F.col("quarantined"))
                 .select(*self.source.key))
@@ -166,9 +175,7 @@ class HistoryReplay:
 
     def _run_frame(self, k: int, prev: int) -> DataFrame:
         open_prev = self._read_segment(prev, "open")
-        src = self.extracts.clean(k).drop("extract_id")
-        qkeys = self.extracts.quarantined_keys(k)
-        out = advance_open(open_prev, src, self.spec, self.clocks[k], qkeys)
+        out = advance_open(open_prev, self.extracts.flagged(k), self.spec, self.clocks[k])
         return out.select(*self.layout, SEGMENT, LEAD)
 
     def plan(self) -> list[tuple[int, int | None]]:
