@@ -81,9 +81,13 @@ class ClassifiedExtracts:
         self.store = RunStore(spark, f"{source.table}_classified", root=root, base_dir=base_dir,
                               landed_by_clock=landed_by_clock, key=source.key, payload=source.payload)
         self._table: DataFrame | None = None
+        self._source_frame = None
 
     def compute(self) -> DataFrame:
-        extract = read_table(self.spark, self.base_dir, self.source.table)
+        if self._source_frame is not None:
+            extract = self._source_frame()
+        else:
+            extract = read_table(self.spark, self.base_dir, self.source.table)
         if self.landed_by_clock:
             clocks = clocks_for(self.spark, self.base_dir, self.source.clock_job)
             clock = F.lit(None).cast("timestamp_ntz")
