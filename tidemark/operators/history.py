@@ -357,13 +357,75 @@ def merge_changeset(history: DataFrame, changes: DataFrame, spec: HistorySpec) -
     return target.unionByName(inserts)
 
 
+class HistoryValidationError(ValueError):
+    """A history run was refused because its input would corrupt the history."""
+
+
+def run_violations(source: DataFrame, history: DataFrame | None, spec: HistorySpec, run_ts) -> DataFrame:
+    """Problems that would corrupt a history run, one row per (problem, key text).
+
+    * ``null_key``: a source row has a NULL business key (it would be
+      inserted again on every run);
+    * ``duplicate_key``: two source rows share a key (they would share a
+      version id and fan out);
+    * ``other_marker``: a history row ends at the other mode's open marker
+      (the key would get a second open version);
+    * ``time_not_advancing``: in run-clock mode, an open version starts at
+      or after the run clock (the new version id would repeat, or the
+      interval would be inverted);
+    * ``version_key_collision``: a new version would get a readable
+      version key that another new or stored version already has (two runs
+      in one local second, or clocks going back).  Checked for every source
+      key, changed or not, so it is stricter than needed.
+    """
+    vt = _as_column(run_ts)
+    key_text = F.concat_ws("|", *[F.col(k).cast("string") for k in spec.key])
+    any_null = None
+    for k in spec.key:
+        t = F.col(k).isNull()
+        any_null = t if any_null is None else (any_null | t)
+    problems = [
+        source.where(any_null).select(F.lit("null_key").alias("problem"), key_text.alias("key")),
+        source.where(~any_null).groupBy(*spec.key).count().where(F.col("count") > 1)
+        .select(F.lit("duplicate_key").alias("problem"), key_text.alias("key")),
+    ]
+    if history is not None:
+        other = SENTINEL_MARKER if spec.marker == NULL_MARKER else NULL_MARKER
+        problems.append(history.where(is_open(F.col("valid_to"), other))
+                        .select(F.lit("other_marker").alias("problem"), key_text.alias("key")))
+        if not spec.updated_at:
+            problems.append(history.where(is_open(F.col("valid_to"), spec.marker) & (F.col("valid_from") >= vt))
+                            .select(F.lit("time_not_advancing").alias("problem"), key_text.alias("key")))
+    if spec.version_key:
+        version_time = F.col(spec.updated_at) if spec.updated_at else vt
+        keys = source.where(~any_null).select(version_key(F.col(spec.key[0]), version_time, spec.zone).alias("vk"))
+        problems.append(keys.groupBy("vk").count().where(F.col("count") > 1)
+                        .select(F.lit("version_key_collision").alias("problem"), F.col("vk").alias("key")))
+        if history is not None and spec.version_key in history.columns:
+            taken = history.select(F.col(spec.version_key).alias("vk"))
+            problems.append(keys.join(taken, on="vk", how="left_semi")
+                            .select(F.lit("version_key_collision").alias("problem"), F.col("vk").alias("key")))
+    out = problems[0]
+    for p in problems[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def advance_history(source: DataFrame, history: DataFrame | None, spec: HistorySpec, run_ts,
-                    quarantined_keys: DataFrame | None = None) -> DataFrame:
+                    quarantined_keys: DataFrame | None = None, validate: bool = False) -> DataFrame:
     """A whole history run: first load if ``history`` is None, else the fused run.
 
     Rows that are not open under the spec's marker (closed versions, and
-    rows ending at the other marker) pass through unchanged.
+    rows ending at the other marker) pass through unchanged.  With
+    ``validate`` the run first checks ``run_violations`` and raises
+    ``HistoryValidationError`` if there are any; the check costs an extra
+    pass over source and history.
     """
+    if validate:
+        bad = run_violations(source, history, spec, run_ts)
+        if not bad.isEmpty():
+            found = [f"{r.problem}:{r.key}" for r in bad.limit(10).collect()]
+            raise HistoryValidationError(f"history run refused: {found}")
     if history is None:
         return initial_load(source, spec, run_ts)
     open_versions, others = split_open(history, spec)
