@@ -72,7 +72,7 @@ def runs_open_at(valid_from: Column, valid_to: Column, clocks: dict[int, dt.date
     ks = sorted(clocks)
     hits = [
         F.when((ts_lit(clocks[k]) >= valid_from)
-               & (valid_to.isNull() | (ts_lit(clocks[k]) < valid_to)), F.lit(k))
+               & (valid_to.isNull() | (ts_lit(clocks[k]) < valid_to)), F.lit(k).cast("bigint"))
         for k in ks
     ]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())

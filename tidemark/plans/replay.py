@@ -100,7 +100,8 @@ class ClassifiedExtracts:
         if self._table is None:
             if not self.store.is_committed("all"):
                 self.store.write(self.compute(), "all", partition_by=["extract_id"])
-            self._table = self.store.read("all")
+            # extract_id is a partition folder name; read it back with its declared type
+            self._table = self.store.read("all").withColumn("extract_id", F.col("extract_id").cast("bigint"))
         return self._table
 
     def clean(self, k: int | None = None) -> DataFrame:
