@@ -108,27 +108,29 @@ class LandedExtract:
                  .start())
         query.awaitTermination()
 
-    def history(self, spec: HistorySpec, start_from_stored_dir: str | None = None) -> DataFrame:
-        """Type 2 history over the landed rows, one committed run per extract."""
+    def history(self, spec: HistorySpec, tables_dir: str, from_stored: str | None = None) -> DataFrame:
+        """Type 2 history over the landed rows, one committed run per extract.
+
+        ``tables_dir`` holds the scheduler log (and the stored history named
+        by ``from_stored``, if the history continues one).
+        """
         landed_batches = sorted(n for n in self.store.committed() if n.startswith("batch-"))
-        replay = LandedHistoryReplay(self, spec, start_from_stored_dir, landed_batches)
+        replay = LandedHistoryReplay(self, spec, tables_dir, from_stored, landed_batches)
         return replay.run().history()
 
 
 class LandedHistoryReplay(HistoryReplay):
     """A history replay whose extracts are the landed stream rows."""
 
-    def __init__(self, landed: LandedExtract, spec: HistorySpec, stored_dir: str | None,
+    def __init__(self, landed: LandedExtract, spec: HistorySpec, tables_dir: str, from_stored: str | None,
                  landed_batches: list[str]):
-        base_dir = stored_dir or landed.input_path.rsplit("/", 1)[0]
-        super().__init__(landed.spark, base_dir, landed.source, spec,
-                         start_from_stored="listing_history" if stored_dir else None,
-                         name=f"{landed.store.path.rsplit('/', 1)[-1]}_history")
+        super().__init__(landed.spark, tables_dir, landed.source, spec, start_from_stored=from_stored,
+                         name="landed_history")
         self.extracts._source_frame = landed.landed
         self.extracts.store = RunStore(landed.spark, "landed_classified", landed=landed.store.path,
                                        batches=landed_batches)
-        self.store = RunStore(landed.spark, "landed_history", landed=landed.store.path,
-                              batches=landed_batches, spec=repr(spec), stored=stored_dir)
+        self.store = RunStore(landed.spark, "landed_history", landed=landed.store.path, tables=tables_dir,
+                              batches=landed_batches, spec=repr(spec), stored=from_stored)
 
 
 def as_glob(path: str) -> str:
