@@ -5,6 +5,7 @@ daylight saving time in America/Montreal (2023-03-12).
 """
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -186,7 +187,7 @@ def test_bad_keys_are_refused(spark, extra, problem):
 
 
 def test_hard_delete_and_return(spark):
-    spec = HistorySpec(**{**LISTING.__dict__, "hard_deletes": True})
+    spec = replace(LISTING, hard_deletes=True)
     without = [r for r in RUN1 if r[0] != 5736]
     hs = run_listing(spark, [(RUN1, T1), (without, T2), (RUN1, T3)], spec)
     got = sorted((r.valid_from, r.valid_to) for r in hs[2].where("list_id = 5736").collect())
@@ -194,7 +195,7 @@ def test_hard_delete_and_return(spark):
 
 
 def test_empty_source_closes_everything(spark):
-    spec = HistorySpec(**{**LISTING.__dict__, "hard_deletes": True})
+    spec = replace(LISTING, hard_deletes=True)
     h1 = run_listing(spark, [(RUN1, T1)])[0]
     h2 = advance_history(listing_state(spark, []), h1, spec, T2)
     assert sorted(r.valid_to for r in h2.collect()) == [T2, T2, T2]
@@ -241,7 +242,7 @@ def test_rebuild_loses_closed_version_overwrites(spark):
 
 
 def test_sentinel_mode_dimension_keeps_sentinel(spark):
-    spec = HistorySpec(**{**LISTING.__dict__, "marker": "sentinel"})
+    spec = replace(LISTING, marker="sentinel")
     states = walkthrough_states()
     hs = run_listing(spark, states, spec)
     sdim = DimensionSpec(marker="sentinel")
@@ -271,7 +272,7 @@ def test_event_to_null_and_back(spark):
 def test_newly_tracked_column(spark):
     h1 = run_listing(spark, [(RUN1, T1)])[0]
     src = listing_state(spark, RUN1).withColumn("channel", F.lit("web"))
-    spec = HistorySpec(**{**LISTING.__dict__, "tracked": ("seller_id", "event_id", "channel")})
+    spec = replace(LISTING, tracked=("seller_id", "event_id", "channel"))
     h2 = advance_history(src, h1, spec, T2)
     assert h2.count() == 6
     closed = h2.where("valid_to is not null")
@@ -287,7 +288,7 @@ def test_type1_change_to_null(spark):
 
 
 def test_fused_run_equals_staged_merge(spark):
-    spec = HistorySpec(**{**LISTING.__dict__, "hard_deletes": True})
+    spec = replace(LISTING, hard_deletes=True)
     h1 = run_listing(spark, [(RUN1, T1)])[0]
     s2 = with_row([r for r in RUN1 if r[0] != 6635], 776, seller_id=666) + [(9, 1, 1, 1)]
     src = listing_state(spark, s2)

@@ -8,6 +8,8 @@ Times are UTC wall time; readable version keys use America/Montreal time.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -254,8 +256,13 @@ def listing_t1_hash(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stored_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored listing history, repeated rows once."""
-    return read_table(spark, base_dir, "listing_history").dropDuplicates()
+    """The stored listing history, repeated rows once.
+
+    Partitioned by ``list_id`` first: rows equal in every column share their
+    key, so the de-duplication needs no second shuffle, and joins or
+    windows on the key reuse the partitioning.
+    """
+    return read_table(spark, base_dir, "listing_history").repartition("list_id").dropDuplicates()
 
 
 def listing_hash_recheck(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,8 +331,8 @@ def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 # History runs and replays
 # ----------------------------------------------------------------------------------
 
-def _classified(spark, base_dir, landed_by_clock=False) -> ClassifiedExtracts:
-    return ClassifiedExtracts(spark, base_dir, LISTING, landed_by_clock)
+def _classified(spark, base_dir, landed_by_clock=False, materialize=True) -> ClassifiedExtracts:
+    return ClassifiedExtracts(spark, base_dir, LISTING, landed_by_clock, materialize=materialize)
 
 
 def listing_history_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,18 +340,16 @@ def listing_history_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     clocks = clocks_for(spark, base_dir, LISTING_HISTORY_JOB)
     first = min(clocks)
-    clean = _classified(spark, base_dir).clean(first).drop("extract_id")
+    clean = _classified(spark, base_dir, materialize=False).clean(first).drop("extract_id")
     return hist.initial_load(clean, LISTING_SPEC, clocks[first]).select(*LISTING_HISTORY_COLUMNS)
 
 
 def _run1_inputs(spark, base_dir):
     clocks = clocks_for(spark, base_dir, LISTING_HISTORY_JOB)
     first = min(clocks)
-    extracts = _classified(spark, base_dir)
-    clean = extracts.clean(first).drop("extract_id")
-    qkeys = extracts.quarantined_keys(first)
+    flagged = _classified(spark, base_dir, materialize=False).flagged(first)
     stored = stored_history(spark, base_dir)
-    return stored, clean, qkeys, clocks[first]
+    return stored, flagged, None, clocks[first]
 
 
 def listing_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,7 +363,7 @@ def listing_changeset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tagged inserts, updates and deletes that run 1 (with hard deletes) would apply."""
     prepare_session(spark)
     stored, clean, qkeys, t1 = _run1_inputs(spark, base_dir)
-    spec = LISTING_SPEC.__class__(**{**LISTING_SPEC.__dict__, "hard_deletes": True})
+    spec = replace(LISTING_SPEC, hard_deletes=True)
     open_versions = stored.where(F.col("valid_to").isNull())
     return hist.stage_changeset(open_versions, clean, spec, t1, qkeys)
 
@@ -367,13 +372,13 @@ def listing_changeset_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The run-1 change set merged into the stored history by version id."""
     prepare_session(spark)
     stored, clean, qkeys, t1 = _run1_inputs(spark, base_dir)
-    spec = LISTING_SPEC.__class__(**{**LISTING_SPEC.__dict__, "hard_deletes": True})
+    spec = replace(LISTING_SPEC, hard_deletes=True)
     changes = hist.stage_changeset(stored.where(F.col("valid_to").isNull()), clean, spec, t1, qkeys)
     return hist.merge_changeset(stored, changes, spec)
 
 
 def _spec(**changes) -> HistorySpec:
-    return HistorySpec(**{**LISTING_SPEC.__dict__, **changes})
+    return replace(LISTING_SPEC, **changes)
 
 
 def replay(spark: SparkSession, base_dir: str, hard_deletes: bool = False,

@@ -73,7 +73,7 @@ class ClassifiedExtracts:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, source: ExtractSource,
-                 landed_by_clock: bool = False, root: str | None = None):
+                 landed_by_clock: bool = False, root: str | None = None, materialize: bool = True):
         self.spark = spark
         self.base_dir = base_dir
         self.source = source
@@ -82,6 +82,7 @@ class ClassifiedExtracts:
                               landed_by_clock=landed_by_clock, key=source.key, payload=source.payload)
         self._table: DataFrame | None = None
         self._source_frame = None
+        self.materialize = materialize
 
     def compute(self) -> DataFrame:
         if self._source_frame is not None:
@@ -97,6 +98,13 @@ class ClassifiedExtracts:
         return classify_keys(extract, ["extract_id"], list(self.source.key), list(self.source.payload))
 
     def table(self) -> DataFrame:
+        """All extracts classified.  Materialized once unless ``materialize`` is off.
+
+        Without materializing, a filter on ``extract_id`` is pushed through the
+        aggregation to the scan, which suits jobs that use one extract.
+        """
+        if not self.materialize:
+            return self.compute()
         if self._table is None:
             if not self.store.is_committed("all"):
                 self.store.write(self.compute(), "all", partition_by=["extract_id"])
@@ -162,7 +170,9 @@ class HistoryReplay:
     def _run0_frame(self) -> DataFrame:
         """Stored history, repeated rows once, split into open and other rows."""
         stored = read_table(self.spark, self.base_dir, self.start_from_stored).select(*self.layout)
-        stored = stored.dropDuplicates()
+        # One shuffle on the business key serves both the de-duplication (rows
+        # equal in every column share their key) and the per-key window.
+        stored = stored.repartition(*self.spec.key).dropDuplicates()
         opened = is_open(F.col("valid_to"), self.spec.marker)
         w = Window.partitionBy(*self.spec.key, opened).orderBy(F.col("valid_from").desc(),
                                                               F.col("scd_id").desc())

@@ -7,6 +7,8 @@ Open versions end at the sentinel ``9999-12-31 23:59:59.999``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def status_history_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     clocks = clocks_for(spark, base_dir, STATUS_HISTORY_JOB)
     first = min(clocks)
-    clean = ClassifiedExtracts(spark, base_dir, STATUS).clean(first).drop("extract_id")
+    clean = ClassifiedExtracts(spark, base_dir, STATUS, materialize=False).clean(first).drop("extract_id")
     return initial_load(clean, STATUS_SPEC, clocks[first]).select(*HISTORY_COLUMNS)
 
 
@@ -92,8 +94,8 @@ def replay(spark: SparkSession, base_dir: str, hard_deletes: bool = False,
            by_updated_at: bool = False) -> HistoryReplay:
     """The status history maintained run by run from a first load, with committed state."""
     prepare_session(spark)
-    spec = HistorySpec(**{**STATUS_SPEC.__dict__, "hard_deletes": hard_deletes,
-                          "updated_at": "updated_at" if by_updated_at else None})
+    spec = replace(STATUS_SPEC, hard_deletes=hard_deletes,
+                   updated_at="updated_at" if by_updated_at else None)
     return HistoryReplay(spark, base_dir, STATUS, spec, name="status_history").run()
 
 
