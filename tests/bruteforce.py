@@ -209,3 +209,130 @@ def dimension_replay(folder):
     cols = ["listing_key", "list_id", "seller_id", "event_id", "total_price", "scd_updated_at", "valid_from",
             "valid_to"]
     return [tuple(r[c] for c in cols) for r in prev.values()]
+
+
+def without_sentinel(hist):
+    return [r for r in hist if r["valid_to"] != SENTINEL]
+
+
+def by_list(hist):
+    groups = {}
+    for r in hist:
+        groups.setdefault(r["list_id"], []).append(r)
+    for g in groups.values():
+        g.sort(key=lambda r: (r["valid_from"], r["valid_to"] or dt.datetime.max, r["scd_id"]))
+    return groups
+
+
+def compaction(hist):
+    out = []
+    for g in by_list(without_sentinel(hist)).values():
+        chain = None
+        for r in g:
+            if (chain is not None and chain[-1]["valid_to"] is not None
+                    and chain[-1]["valid_to"] == r["valid_from"]
+                    and all(chain[-1][c] == r[c] for c in ("seller_id", "event_id"))):
+                chain.append(r)
+                continue
+            if chain:
+                out.append(dict(chain[0], valid_to=chain[-1]["valid_to"]))
+            chain = [r]
+        if chain:
+            out.append(dict(chain[0], valid_to=chain[-1]["valid_to"]))
+    return [tuple(r[c] for c in LISTING_HISTORY) for r in out]
+
+
+def gaps(hist):
+    out = []
+    for kv, g in by_list(without_sentinel(hist)).items():
+        for a, b in zip(g, g[1:]):
+            if a["valid_to"] is not None and b["valid_from"] > a["valid_to"]:
+                out.append((kv, a["valid_to"], b["valid_from"]))
+    return out
+
+
+def lifetimes(hist):
+    out = []
+    for kv, g in by_list(without_sentinel(hist)).items():
+        ends = [r["valid_to"] for r in g]
+        last = None if any(e is None for e in ends) else max(ends)
+        n_gaps = sum(1 for a, b in zip(g, g[1:]) if a["valid_to"] is not None and b["valid_from"] > a["valid_to"])
+        out.append((kv, min(r["valid_from"] for r in g), last, len(g), n_gaps))
+    return out
+
+
+def transitions(hist, col):
+    out = []
+    rs = without_sentinel(hist)
+    starts = {}
+    for r in rs:
+        starts.setdefault((r["list_id"], r["valid_from"]), []).append(r)
+    for a in rs:
+        if a["valid_to"] is None:
+            continue
+        for b in starts.get((a["list_id"], a["valid_to"]), []):
+            if a[col] != b[col]:
+                out.append((a["list_id"], a[col], b[col], a["valid_to"]))
+    return out
+
+
+def as_of(hist, t):
+    return [(r["list_id"], r["seller_id"], r["event_id"], r["total_price"], r["valid_from"], r["valid_to"])
+            for r in without_sentinel(hist)
+            if r["valid_from"] <= t and (r["valid_to"] is None or t < r["valid_to"])]
+
+
+def integrity(hist):
+    rs = without_sentinel(distinct(hist, LISTING_HISTORY))
+    out = set()
+    groups = by_list(rs)
+    inf = dt.datetime.max
+    for kv, g in groups.items():
+        for r in g:
+            a, b = r["valid_from"], r["valid_to"] or inf
+            if r["valid_to"] is not None and r["valid_to"] < r["valid_from"]:
+                out.add((kv, r["scd_id"], "inverted"))
+            for o in g:
+                if o is r:
+                    continue
+                oa, ob = o["valid_from"], o["valid_to"] or inf
+                if a < b and oa < ob and a < ob and oa < b:
+                    out.add((kv, r["scd_id"], "overlap"))
+            if r["valid_to"] is not None and not any(
+                    o is not r and o["scd_id"] != r["scd_id"] and o["valid_from"] == r["valid_to"] for o in g):
+                out.add((kv, r["scd_id"], "dangling_end"))
+            if any(o is not r and o["valid_to"] is not None and o["valid_to"] == r["valid_from"]
+                   and o["seller_id"] == r["seller_id"] and o["event_id"] == r["event_id"] for o in g):
+                out.add((kv, r["scd_id"], "no_change"))
+            key = None if r["list_id"] is None else f"{r['list_id']}-{local(r['valid_from']).strftime('%Y%m%d%H%M%S')}"
+            if (r["listing_key"] != key or r["t1_key"] != md5(r["total_price"])
+                    or r["scd_id"] != md5(r["list_id"], r["valid_from"])):
+                out.add((kv, r["scd_id"], "stale_hash"))
+    return sorted(out, key=repr)
+
+
+def marker_repair(hist):
+    rs = distinct(hist, LISTING_HISTORY)
+    null_open = {}
+    for r in rs:
+        if r["valid_to"] is None:
+            null_open.setdefault(r["list_id"], []).append(r)
+    out = []
+    for r in rs:
+        if r["valid_to"] == SENTINEL:
+            opens = null_open.get(r["list_id"], []) if r["list_id"] is not None else []
+            if any(all(o[c] == r[c] for c in LISTING_SOURCE) for o in opens):
+                continue
+            if not opens:
+                r = dict(r, valid_to=None)
+        out.append(tuple(r[c] for c in LISTING_HISTORY))
+    return out
+
+
+def type1_current(folder):
+    ex = classify(folder, "listing_extract", "list_id", LISTING_SOURCE[1:])
+    cur = {}
+    for k in sorted(ex):
+        for kv, row in ex[k][0].items():
+            cur[kv] = tuple(row[c] for c in LISTING_SOURCE) + (k,)
+    return list(cur.values())

@@ -291,6 +291,8 @@ def stage_changeset(open_versions: DataFrame, source: DataFrame, spec: HistorySp
     run clock in all three time columns.
     """
     run_ts = _as_column(run_ts)
+    if LEAD not in open_versions.columns:
+        open_versions = mark_lead(open_versions, spec)
     source_columns = [c for c in source.columns if c != QUARANTINED]
     layout = spec.layout(source_columns)
     src = source_side(source, quarantined_keys, spec)
@@ -429,6 +431,8 @@ def advance_history(source: DataFrame, history: DataFrame | None, spec: HistoryS
     if history is None:
         return initial_load(source, spec, run_ts)
     open_versions, others = split_open(history, spec)
+    if LEAD not in open_versions.columns:
+        open_versions = mark_lead(open_versions, spec)
     source_columns = [c for c in source.columns if c != QUARANTINED]
     layout = spec.layout(source_columns)
     advanced = advance_open(open_versions, source, spec, run_ts, quarantined_keys)
