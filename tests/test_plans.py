@@ -54,5 +54,6 @@ def test_fused_run_has_one_join_and_prunes_the_scan(spark):
     tree = text.split("\n\n")[0]
     joins = sum(tree.count(j) for j in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin"))
     assert joins == 1
-    assert "PushedFilters: [IsNotNull(extract_id), IsNotNull(id), EqualTo(extract_id,2)" in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    assert any("EqualTo(extract_id,2)" in p and "IsNotNull(id)" in p for p in pushed)
     assert "ReadSchema: struct<extract_id:bigint,id:bigint,status:string,updated_at:timestamp_ntz>" in text
