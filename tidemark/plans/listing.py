@@ -110,7 +110,6 @@ def extract_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("extract_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("list_id").alias("distinct_keys"),
             F.count(F.when(F.col("list_id").isNull(), True)).alias("null_keys"),
             F.count(F.when(F.col("loaded_at") > F.col("next_extract_ts"), True)).alias("late_rows"),
         )
@@ -120,14 +119,18 @@ def extract_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("extract_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
     classified = cleaning.classify_keys(extract, BATCH, KEY, PAYLOAD)
+    # classify_keys has one row per (extract, non-NULL key): counting its rows
+    # gives the distinct keys without a distinct aggregate.
     keys = classified.groupBy("extract_id").agg(
+        F.count(F.lit(1)).alias("distinct_keys"),
         F.count(F.when(F.col("quarantined"), True)).alias("conflicting_keys"),
         F.count(F.when(~F.col("quarantined"), True)).alias("clean_rows"),
     )
     return (
         base.join(distinct_rows, "extract_id", "left").join(keys, "extract_id", "left")
         .select(
-            "extract_id", "row_count", "distinct_keys", "null_keys",
+            "extract_id", "row_count",
+            F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"), "null_keys",
             (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
             F.coalesce("conflicting_keys", F.lit(0)).cast("bigint").alias("conflicting_keys"),
             "late_rows",
