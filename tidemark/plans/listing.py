@@ -546,3 +546,50 @@ def run_clock_table(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     from tidemark.plans.common import run_clock
     return run_clock(read_table(spark, base_dir, "run_log"))
+
+
+# ----------------------------------------------------------------------------------
+# The pieces of run 1, each on its own: what a change set is made of
+# ----------------------------------------------------------------------------------
+
+def _run1_changes(spark: SparkSession, base_dir: str, change_type: str) -> DataFrame:
+    return listing_changeset(spark, base_dir).where(F.col("change_type") == change_type)
+
+
+def listing_staged_inserts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New versions run 1 would open: keys without an open version, or whose open version changed."""
+    return _run1_changes(spark, base_dir, "insert")
+
+
+def listing_staged_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closes run 1 would apply to changed keys (old version id, new version time)."""
+    return _run1_changes(spark, base_dir, "update")
+
+
+def listing_staged_deletes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closes run 1 would apply, with hard deletes, to open keys gone from the extract."""
+    return _run1_changes(spark, base_dir, "delete")
+
+
+def listing_changed_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open versions paired with the clean extract-1 row that changes their seller or event.
+
+    An inner join on the key with the null-safe change test as a filter.
+    """
+    prepare_session(spark)
+    stored, flagged, _, _ = _run1_inputs(spark, base_dir)
+    h = stored.where(F.col("valid_to").isNull()).alias("h")
+    s = flagged.where(~F.col("quarantined")).alias("s")
+    changed = (~F.col("h.seller_id").eqNullSafe(F.col("s.seller_id"))) | (
+        ~F.col("h.event_id").eqNullSafe(F.col("s.event_id")))
+    return h.join(s, F.col("h.list_id") == F.col("s.list_id"), "inner").where(changed).select(
+        F.col("h.list_id").alias("list_id"), F.col("h.scd_id").alias("scd_id"),
+        F.col("h.seller_id").alias("old_seller_id"), F.col("s.seller_id").alias("new_seller_id"),
+        F.col("h.event_id").alias("old_event_id"), F.col("s.event_id").alias("new_event_id"))
+
+
+def listing_missing_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open versions whose key is neither clean nor quarantined in extract 1 (an anti join)."""
+    prepare_session(spark)
+    stored, flagged, _, _ = _run1_inputs(spark, base_dir)
+    return stored.where(F.col("valid_to").isNull()).join(flagged.select("list_id"), "list_id", "left_anti")
