@@ -42,6 +42,7 @@ from tidemark.functions.compare import row_changed
 from tidemark.functions.hashing import surrogate_hash
 from tidemark.functions.markers import NULL_MARKER, SENTINEL_MARKER, is_open, open_marker
 from tidemark.functions.timezones import DEFAULT_ZONE, version_key
+from tidemark.sources.sinks import append_rows, update_where
 
 META_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 SEGMENT = "segment"
@@ -345,18 +346,16 @@ def merge_changeset(history: DataFrame, changes: DataFrame, spec: HistorySpec) -
         .select("scd_id", F.col("valid_to").alias("_new_to"))
         .dropDuplicates(["scd_id"])
     )
-    target = history.join(closes, on="scd_id", how="left")
     open_either = is_open(F.col("valid_to"), NULL_MARKER) | is_open(F.col("valid_to"), SENTINEL_MARKER)
-    target = target.withColumn(
-        "valid_to",
-        F.when(F.col("_new_to").isNotNull() & open_either, F.col("_new_to")).otherwise(F.col("valid_to")),
-    ).select(*history.columns)
+    target = update_where(history.join(closes, on="scd_id", how="left"),
+                          F.col("_new_to").isNotNull() & open_either,
+                          {"valid_to": F.col("_new_to")}).select(*history.columns)
     inserts = (
         changes.where(F.col("change_type") == "insert")
         .join(history.select("scd_id"), on="scd_id", how="left_anti")
         .select(*history.columns)
     )
-    return target.unionByName(inserts)
+    return append_rows(target, inserts)
 
 
 class HistoryValidationError(ValueError):
