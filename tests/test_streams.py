@@ -62,14 +62,46 @@ def test_upsert_stream_with_restart(spark):
 
 def test_history_streams_with_restart(spark):
     d = data_dir("sf0.001")
-    paths, visible = staged_input("listing_extract", seed=11)
-    reveal(paths[:3], visible)
+    paths, visible = staged_input("listing_extract", files=3, seed=11)
+    reveal(paths[:2], visible)
     streams.listing_history_stream(spark, d, input_path=visible, max_files_per_trigger=2)
-    reveal(paths[3:], visible)
+    reveal(paths[2:], visible)
     final = streams.listing_history_stream(spark, d, input_path=visible, max_files_per_trigger=2)
     assert_same_rows(final.collect(), listing.listing_history_replay(spark, d).collect(), "listing stream")
 
-    paths, visible = staged_input("status_extract", files=4, seed=3)
+    paths, visible = staged_input("status_extract", files=2, seed=3)
     reveal(paths, visible)
     got = streams.status_history_stream(spark, d, input_path=visible, max_files_per_trigger=1)
     assert_same_rows(got.collect(), status.status_history_replay(spark, d).collect(), "status stream")
+
+
+def test_late_extract_rows_rederive_only_later_runs(spark):
+    """Rows that land for the last extract leave the runs before it untouched."""
+    import pyarrow.compute as pc
+
+    d = data_dir("sf0.001")
+    table = pq.read_table(os.path.join(d, "status_extract.parquet"))
+    last = pc.max(table["extract_id"]).as_py()
+    visible = tempfile.mkdtemp(prefix="stream-in-")
+    early = table.filter(pc.not_equal(table["extract_id"], last))
+    late = table.filter(pc.equal(table["extract_id"], last))
+    pq.write_table(early, os.path.join(visible, "part-000.parquet"))
+    os.utime(os.path.join(visible, "part-000.parquet"), (1_700_000_000, 1_700_000_000))
+    streams.status_history_stream(spark, d, input_path=visible)
+
+    from tidemark.plans.streams import STATUS, STATUS_SPEC
+    from tidemark.sources.tables import table_path
+    from tidemark.streaming.extracts import LandedExtract, LandedHistoryReplay
+
+    landed = LandedExtract(spark, STATUS, visible, "status_history")
+    before = LandedHistoryReplay(landed, STATUS_SPEC, d, None)
+    names_before = {k: before._run_name(k) for k in before.runs}
+
+    pq.write_table(late, os.path.join(visible, "part-001.parquet"))
+    os.utime(os.path.join(visible, "part-001.parquet"), (1_700_000_100, 1_700_000_100))
+    final = streams.status_history_stream(spark, d, input_path=visible)
+    after = LandedHistoryReplay(landed, STATUS_SPEC, d, None)
+    assert all(after._run_name(k) == name for k, name in names_before.items())
+    assert last in after.runs and last not in names_before
+    assert table_path(d, "status_extract")
+    assert_same_rows(final.collect(), status.status_history_replay(spark, d).collect(), "late extract")

@@ -24,12 +24,11 @@ def listing_type1_current(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = [r.extract_id for r in extracts.table().select("extract_id").distinct()
            .orderBy("extract_id").collect()]
     store = RunStore(spark, "listing_current", base_dir=base_dir, ids=ids)
-    done = store.committed()
     cols = LISTING.columns + ["last_extract_id"]
     prev_name = None
     for k in ids:
         name = f"upsert-{k:05d}"
-        if name not in done:
+        if not store.is_committed(name):
             rows = extracts.clean(k).select(*LISTING.columns, F.col("extract_id").alias("last_extract_id"))
             state = rows if prev_name is None else keyed_upsert(store.read(prev_name), rows, ["list_id"])
             store.write(state.select(*cols), name)

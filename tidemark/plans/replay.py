@@ -211,12 +211,11 @@ class HistoryReplay:
 
     def run(self, upto: int | None = None) -> "HistoryReplay":
         """Apply every run not yet committed, up to run ``upto`` (default: all)."""
-        done = self.store.committed()
         for k, prev in self.plan():
             if upto is not None and k > upto:
                 break
             name = self._run_name(k)
-            if name in done:
+            if self.store.is_committed(name):
                 continue
             if prev is None:
                 frame = self._run0_frame() if self.start_from_stored else self._first_load_frame()

@@ -25,7 +25,7 @@ def listing_history_stream(spark: SparkSession, base_dir: str, input_path: str |
     """Listing Type 2 history from the stored history and the listing extract stream."""
     prepare_session(spark)
     landed = LandedExtract(spark, LISTING, input_path or table_path(base_dir, "listing_extract"), "listing_history")
-    landed.run(max_files_per_trigger=max_files_per_trigger)
+    landed.run(max_files_per_trigger=max_files_per_trigger, history=(LISTING_SPEC, base_dir, "listing_history"))
     return landed.history(LISTING_SPEC, base_dir, from_stored="listing_history").select(*LISTING_HISTORY_COLUMNS)
 
 
@@ -34,5 +34,5 @@ def status_history_stream(spark: SparkSession, base_dir: str, input_path: str |
     """Sentinel-ended status history from the status extract stream."""
     prepare_session(spark)
     landed = LandedExtract(spark, STATUS, input_path or table_path(base_dir, "status_extract"), "status_history")
-    landed.run(max_files_per_trigger=max_files_per_trigger)
+    landed.run(max_files_per_trigger=max_files_per_trigger, history=(STATUS_SPEC, base_dir, None))
     return landed.history(STATUS_SPEC, base_dir).select(*STATUS_HISTORY_COLUMNS)

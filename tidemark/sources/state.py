@@ -1,10 +1,10 @@
 """Per-run state of multi-run jobs, kept as Parquet tables with a commit log.
 
 A job that applies runs 1..K writes the output of every run to its own
-folder and then appends one row to a commit log.  A run counts as done only
-once its commit row exists, so a job that stops part-way resumes after the
-last committed run and never applies a run twice.  Output folders of
-uncommitted runs are simply rewritten.  Writing each run also cuts the
+folder.  A run counts as done only once Spark's job commit has marked its
+folder, so a job that stops part-way resumes after the last committed run
+and never applies a run twice.  Output folders of uncommitted runs are
+simply rewritten.  Writing each run also cuts the
 lineage, so a ten-run job never builds a ten-deep plan.
 
 The state lives under the shared folder that the cluster names in
@@ -20,7 +20,6 @@ import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -52,7 +51,14 @@ def job_fingerprint(**parts) -> str:
 
 
 class RunStore:
-    """Committed per-run outputs of one job instance under ``<root>/<job>/<fingerprint>``."""
+    """Committed per-run outputs of one job instance under ``<root>/<job>/<fingerprint>``.
+
+    An output counts as committed once Spark's job commit has written its
+    ``_SUCCESS`` marker, so checking needs only a folder listing on the
+    driver, not a Spark job.  This relies on the default
+    ``mapreduce.fileoutputcommitter.marksuccessfuljobs=true``; a write that
+    leaves no marker raises.
+    """
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None, **identity):
         self.spark = spark
@@ -62,25 +68,38 @@ class RunStore:
     def run_path(self, name: str) -> str:
         return f"{self.path}/data/{name}"
 
-    def committed(self) -> set[str]:
-        """Names of the committed outputs."""
+    def _exists(self, path: str) -> bool:
         try:
-            log = self.spark.read.schema("name STRING").parquet(f"{self.path}/commits")
+            self.spark.read.text(path)
+            return True
         except AnalysisException:
-            return set()
-        return {r.name for r in log.select("name").distinct().collect()}
+            return False
 
     def is_committed(self, name: str) -> bool:
-        return name in self.committed()
+        return self._exists(f"{self.run_path(name)}/_SUCCESS")
+
+    def committed(self, prefix: str = "") -> set[str]:
+        """Names of the committed outputs starting with ``prefix``."""
+        try:
+            files = self.spark.read.text(f"{self.path}/data/{prefix}*").inputFiles()
+        except AnalysisException:
+            return set()
+        names = set()
+        for f in files:
+            rest = f[f.rfind("/data/") + len("/data/"):]
+            names.add(rest.split("/", 1)[0])
+        return {n for n in names if n.startswith(prefix) and self.is_committed(n)}
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Write an output, then commit it.  Rewrites an uncommitted earlier attempt."""
+        """Write an output; Spark's job commit marks it committed.  Rewrites an earlier attempt."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.run_path(name))
-        marker = self.spark.range(1).select(F.lit(name).alias("name"))
-        marker.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        if not self.is_committed(name):
+            raise RuntimeError(
+                f"{self.run_path(name)} has no _SUCCESS marker; keep "
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs enabled")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read

@@ -25,7 +25,7 @@ from tidemark.operators.cleaning import classify_keys
 from tidemark.operators.history import HistorySpec
 from tidemark.plans.replay import ExtractSource, HistoryReplay
 from tidemark.sources.sinks import keyed_upsert
-from tidemark.sources.state import RunStore
+from tidemark.sources.state import RunStore, job_fingerprint
 from tidemark.sources.tables import schema_of
 
 
@@ -50,22 +50,38 @@ class LandedExtract:
 
     def landed(self) -> DataFrame:
         """Every committed landed row, with its ``batch_id``."""
-        names = sorted(n for n in self.store.committed() if n.startswith("batch-"))
+        names = sorted(self.store.committed("batch-"))
         schema = schema_of(self.source.table)
         if not names:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.store.run_path(n) for n in names])
 
     def _land(self, batch: DataFrame, batch_id: int) -> bool:
-        name = f"batch-{batch_id:09d}"
-        if name in self.store.committed():
-            return False
-        self.store.write(batch, name)
-        return True
+        """Land a batch and record the extracts it touched.  False if it was landed before."""
+        name, touched = f"batch-{batch_id:09d}", f"extracts-{batch_id:09d}"
+        landed_before = self.store.is_committed(name)
+        if not landed_before:
+            self.store.write(batch, name)
+        if not self.store.is_committed(touched):
+            ids = self.store.read(name).select("extract_id").distinct()
+            self.store.write(ids.withColumn("batch_id", F.lit(batch_id).cast("bigint")), touched)
+        return not landed_before
+
+    def batches_by_extract(self) -> dict[int, tuple[int, ...]]:
+        """Landed batch ids per extract id (a small table: one row per batch and extract)."""
+        names = sorted(self.store.committed("extracts-"))
+        if not names:
+            return {}
+        rows = self.spark.read.parquet(*[self.store.run_path(n) for n in names]).collect()
+        out: dict[int, list[int]] = {}
+        for r in rows:
+            if r.extract_id is not None:
+                out.setdefault(int(r.extract_id), []).append(int(r.batch_id))
+        return {k: tuple(sorted(v)) for k, v in out.items()}
 
     # -- current state --------------------------------------------------------------
     def _current_name(self) -> str | None:
-        names = sorted(n for n in self.store.committed() if n.startswith("current-"))
+        names = sorted(self.store.committed("current-"))
         return names[-1] if names else None
 
     def current(self) -> DataFrame:
@@ -93,13 +109,20 @@ class LandedExtract:
         self.store.write(kept.unionByName(fresh), f"current-{batch_id:09d}")
 
     # -- driving the stream ---------------------------------------------------------
-    def run(self, keep_current: bool = False, max_files_per_trigger: int | None = None) -> None:
-        """Process everything available now, then stop.  Safe to call again after a stop."""
+    def run(self, keep_current: bool = False, max_files_per_trigger: int | None = None,
+            history: tuple[HistorySpec, str, str | None] | None = None) -> None:
+        """Process everything available now, then stop.  Safe to call again after a stop.
+
+        ``history`` = (spec, tables folder, stored history table or None) keeps a
+        Type 2 history current after every micro-batch.
+        """
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             landed_now = self._land(batch, batch_id)
-            if keep_current and (landed_now or f"current-{batch_id:09d}" not in self.store.committed()):
+            if keep_current and (landed_now or not self.store.is_committed(f"current-{batch_id:09d}")):
                 self._upsert_current(self.store.read(f"batch-{batch_id:09d}"), batch_id)
+            if history is not None:
+                LandedHistoryReplay(self, *history).run()
 
         query = (self.stream(max_files_per_trigger).writeStream
                  .foreachBatch(each_batch)
@@ -114,23 +137,75 @@ class LandedExtract:
         ``tables_dir`` holds the scheduler log (and the stored history named
         by ``from_stored``, if the history continues one).
         """
-        landed_batches = sorted(n for n in self.store.committed() if n.startswith("batch-"))
-        replay = LandedHistoryReplay(self, spec, tables_dir, from_stored, landed_batches)
-        return replay.run().history()
+        return LandedHistoryReplay(self, spec, tables_dir, from_stored).run().history()
+
+
+class LandedExtracts:
+    """Landed rows of one extract classified once per set of batches that carry them."""
+
+    def __init__(self, landed: LandedExtract, batches: dict[int, tuple[int, ...]]):
+        self.landed = landed
+        self.batches = batches
+        self.store = RunStore(landed.spark, "landed_classified", landed=landed.store.path)
+
+    def _name(self, k: int) -> str:
+        return f"extract-{k:05d}-{job_fingerprint(batches=self.batches.get(k, ()))}"
+
+    def table_of(self, k: int) -> DataFrame:
+        name = self._name(k)
+        if not self.store.is_committed(name):
+            names = [f"batch-{b:09d}" for b in self.batches.get(k, ())]
+            schema = schema_of(self.landed.source.table)
+            rows = self.landed.spark.read.schema(schema).parquet(
+                *[self.landed.store.run_path(n) for n in names]).where(F.col("extract_id") == k)
+            classified = classify_keys(rows, ["extract_id"], list(self.landed.source.key),
+                                       list(self.landed.source.payload))
+            self.store.write(classified, name)
+        return self.store.read(name)
+
+    def flagged(self, k: int) -> DataFrame:
+        key = list(self.landed.source.key)
+        return self.table_of(k).select(*key, *[F.col(f"row.{c}").alias(c) for c in self.landed.source.payload],
+                                       "quarantined")
+
+    def clean(self, k: int | None = None) -> DataFrame:
+        return self.table_of(k).where(~F.col("quarantined")).select(
+            "extract_id", *[F.col(f"row.{c}").alias(c) for c in self.landed.source.columns])
+
+    def quarantined_keys(self, k: int) -> DataFrame:
+        return self.table_of(k).where(F.col("quarantined")).select(*self.landed.source.key)
 
 
 class LandedHistoryReplay(HistoryReplay):
-    """A history replay whose extracts are the landed stream rows."""
+    """A history replay over landed stream rows that re-derives only what new rows affect.
+
+    Run k is named by a chain of fingerprints of the batches that carried
+    extracts up to k.  Rows landing for extract m change the names of runs
+    m and later only, so earlier runs are reused and each extract is applied
+    once to its full set of landed rows.
+    """
 
-    def __init__(self, landed: LandedExtract, spec: HistorySpec, tables_dir: str, from_stored: str | None,
-                 landed_batches: list[str]):
+    def __init__(self, landed: LandedExtract, spec: HistorySpec, tables_dir: str, from_stored: str | None):
+        batches = landed.batches_by_extract()
         super().__init__(landed.spark, tables_dir, landed.source, spec, start_from_stored=from_stored,
                          name="landed_history")
-        self.extracts._source_frame = landed.landed
-        self.extracts.store = RunStore(landed.spark, "landed_classified", landed=landed.store.path,
-                                       batches=landed_batches)
+        self.runs = [k for k in sorted(self.clocks) if k in batches]
+        self.extracts = LandedExtracts(landed, batches)
         self.store = RunStore(landed.spark, "landed_history", landed=landed.store.path, tables=tables_dir,
-                              batches=landed_batches, spec=repr(spec), stored=from_stored)
+                              spec=repr(spec), stored=from_stored)
+        chain, self._idents = job_fingerprint(stored=from_stored, spec=repr(spec)), {}
+        self._idents[0] = chain
+        for k in self.runs:
+            chain = job_fingerprint(previous=chain, extract=k, batches=batches[k])
+            self._idents[k] = chain
+
+    def _run_name(self, k: int) -> str:
+        return f"run-{k:05d}-{self._idents[k]}"
+
+    def run(self, upto: int | None = None) -> "LandedHistoryReplay":
+        if not self.runs and not self.start_from_stored:
+            return self
+        return super().run(upto)
 
 
 def as_glob(path: str) -> str:
