@@ -85,3 +85,11 @@ def test_run_segments_partition_the_history(spark):
     total = sum(r.run_output(k).where(F.col(SEGMENT) == "closed").count() for k in ids)
     total += r.open_after(ids[-1]).count()
     assert total == r.history().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_repair_report_lists_kept_sentinel_rows(spark, folder):
+    repaired = {r for r in bf.marker_repair(stored(folder))}
+    kept = [r for r in repaired if r[bf.LISTING_HISTORY.index("valid_to")] == bf.SENTINEL]
+    got = listing.sentinel_rows_kept_by_repair(spark, data_dir(folder)).collect()
+    assert_same_rows(got, kept, "kept by repair")

@@ -8,15 +8,14 @@ Times are UTC wall time; readable version keys use America/Montreal time.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import surrogate_hash
-from tidemark.functions.markers import NULL_MARKER, SENTINEL_TEXT, is_sentinel
+from tidemark.functions.markers import NULL_MARKER, is_sentinel
 from tidemark.functions.timezones import localize, version_key
 from tidemark.operators import cleaning, history as hist
 from tidemark.operators.checks import check_unique, not_null_counts
@@ -311,6 +310,12 @@ def listing_history_marker_repair(spark: SparkSession, base_dir: str) -> DataFra
     return intervals.marker_repair(stored_history(spark, base_dir), KEY, LISTING_SOURCE_COLUMNS)
 
 
+def sentinel_rows_kept_by_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentinel-ended rows the marker repair leaves in place, so their listing keeps two open rows."""
+    prepare_session(spark)
+    return intervals.marker_repair_unchanged(stored_history(spark, base_dir), KEY, LISTING_SOURCE_COLUMNS)
+
+
 def listing_history_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per offending stored version and problem (intervals, hashes, no-op versions)."""
     prepare_session(spark)

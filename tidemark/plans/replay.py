@@ -18,7 +18,6 @@ after the last committed run without applying any run twice.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException

@@ -14,9 +14,11 @@ gets a private temporary folder.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import tempfile
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +46,21 @@ def state_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this library's own source, so state is reused only by the code that wrote it."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+            digest.update(str(f.relative_to(root)).encode("utf-8"))
+            digest.update(f.read_bytes())
+    return digest.hexdigest()[:16]
+
+
 def job_fingerprint(**parts) -> str:
-    """Stable short id for a job's inputs and parameters."""
-    text = json.dumps(parts, sort_keys=True, default=str)
+    """Stable short id for a job's inputs, parameters and code."""
+    text = json.dumps({"code": code_fingerprint(), **parts}, sort_keys=True, default=str)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 

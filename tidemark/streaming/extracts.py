@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tidemark.operators.cleaning import classify_keys
 from tidemark.operators.history import HistorySpec
 from tidemark.plans.replay import ExtractSource, HistoryReplay
-from tidemark.sources.sinks import keyed_upsert
 from tidemark.sources.state import RunStore, job_fingerprint
 from tidemark.sources.tables import schema_of
 
