@@ -79,10 +79,11 @@ def quarantine(extract: DataFrame, batch: list[str], key: list[str], payload: li
     conflicted = (
         classify_keys(extract, batch, key, payload).where("quarantined").select(*batch, *key)
     )
+    # Distinct rows first (copies collapse map-side), then keep those of conflicted keys.
     conflict_rows = (
         extract.where(~has_null_key).select(*cols)
-        .join(conflicted, on=batch + key, how="left_semi")
         .dropDuplicates()
+        .join(conflicted, on=batch + key, how="left_semi")
         .withColumn("reason", F.lit(CONFLICTING_ROWS))
     )
     return null_rows.unionByName(conflict_rows).select(*batch, "reason", *key, *payload)

@@ -260,11 +260,10 @@ def listing_t1_hash(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored listing history, repeated rows once.
 
-    Partitioned by ``list_id`` first: rows equal in every column share their
-    key, so the de-duplication needs no second shuffle, and joins or
-    windows on the key reuse the partitioning.
+    The de-duplication aggregates map-side before its shuffle, so copies of
+    one row collapse in the task that read them.
     """
-    return read_table(spark, base_dir, "listing_history").repartition("list_id").dropDuplicates()
+    return read_table(spark, base_dir, "listing_history").dropDuplicates()
 
 
 def listing_hash_recheck(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -169,9 +169,10 @@ class HistoryReplay:
     def _run0_frame(self) -> DataFrame:
         """Stored history, repeated rows once, split into open and other rows."""
         stored = read_table(self.spark, self.base_dir, self.start_from_stored).select(*self.layout)
-        # One shuffle on the business key serves both the de-duplication (rows
-        # equal in every column share their key) and the per-key window.
-        stored = stored.repartition(*self.spec.key).dropDuplicates()
+        # De-duplicate before any shuffle on the key: the partial aggregation
+        # collapses copies map-side, so a row repeated millions of times never
+        # lands in one task.
+        stored = stored.dropDuplicates()
         opened = is_open(F.col("valid_to"), self.spec.marker)
         w = Window.partitionBy(*self.spec.key, opened).orderBy(F.col("valid_from").desc(),
                                                               F.col("scd_id").desc())
