@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""SQL statements (DuckDB dialect) of what some jobs return, used to test them.
 
 Each file reads the source tables as views named after them.
 """
