@@ -59,3 +59,32 @@ def test_replay_laws(spark):
     again = bf.run(hist, *ex[last], cl[last], "list_id", ["seller_id", "event_id"], "null", False,
                    "listing_key", ["total_price"])
     assert len(again) == len(hist)
+
+
+def test_status_as_scheduled(spark):
+    d = data_dir("sf0.001")
+    cl = bf.clocks(d, "status_history")
+    ex = bf.classify(d, "status_extract", "id", ["status", "updated_at"], landed_by=cl)
+    hist = []
+    for i, k in enumerate(sorted(cl)):
+        clean, q = ex.get(k, ({}, set()))
+        if i == 0:
+            hist = [bf.new_version(s, "id", cl[k], "sentinel") for s in clean.values()]
+        else:
+            hist = bf.run(hist, clean, q, cl[k], "id", ["status"], "sentinel")
+    cols = ["id", "status", "updated_at", "scd_id", "scd_updated_at", "valid_from", "valid_to"]
+    expected = [tuple(r[c] for c in cols) for r in hist]
+    assert_same_rows(status.status_history_as_scheduled(spark, d).collect(), expected, "status as scheduled")
+
+
+def test_type1_audit_matches_overwrites(spark):
+    d = data_dir("sf0.001")
+    audit = dimension.dimension_type1_audit(spark, d).collect()
+    final = {r.listing_key: r for r in dimension.listing_dimension_replay(spark, d).collect()}
+    last_change = {}
+    for r in sorted(audit, key=lambda r: r.extract_id):
+        last_change[r.listing_key] = r
+    for key, r in last_change.items():
+        if key in final:
+            assert final[key].total_price == r.new_price or final[key].valid_to is not None
+    assert all(r.old_price != r.new_price for r in audit)

@@ -91,12 +91,13 @@ def status_history_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replay(spark: SparkSession, base_dir: str, hard_deletes: bool = False,
-           by_updated_at: bool = False) -> HistoryReplay:
+           by_updated_at: bool = False, landed_by_clock: bool = False) -> HistoryReplay:
     """The status history maintained run by run from a first load, with committed state."""
     prepare_session(spark)
     spec = replace(STATUS_SPEC, hard_deletes=hard_deletes,
                    updated_at="updated_at" if by_updated_at else None)
-    return HistoryReplay(spark, base_dir, STATUS, spec, name="status_history").run()
+    return HistoryReplay(spark, base_dir, STATUS, spec, landed_by_clock=landed_by_clock,
+                         name="status_history").run()
 
 
 def status_history_replay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,6 +115,11 @@ def status_history_by_updated_at(spark: SparkSession, base_dir: str) -> DataFram
     return replay(spark, base_dir, by_updated_at=True).history()
 
 
+def status_history_as_scheduled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status history as the scheduled runs saw it: run k uses rows landed by its clock only."""
+    return replay(spark, base_dir, landed_by_clock=True).history()
+
+
 def status_history_set_aside(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows refused by the updated_at-versioned history, with run and reason."""
     return replay(spark, base_dir, by_updated_at=True).set_aside_rows()
