@@ -215,12 +215,21 @@ def without_sentinel(hist):
     return [r for r in hist if r["valid_to"] != SENTINEL]
 
 
+def version_sort_key(r):
+    """Start, then end with open versions last, then every other column with NULL first."""
+    def first(v):
+        return (0, 0) if v is None else (1, v)
+    end = (1, 0) if r["valid_to"] is None else (0, r["valid_to"])
+    rest = [first(r[c]) for c in LISTING_HISTORY if c not in ("valid_from", "valid_to", "scd_id")]
+    return (r["valid_from"], end, first(r["scd_id"]), *rest)
+
+
 def by_list(hist):
     groups = {}
     for r in hist:
         groups.setdefault(r["list_id"], []).append(r)
     for g in groups.values():
-        g.sort(key=lambda r: (r["valid_from"], r["valid_to"] or dt.datetime.max, r["scd_id"]))
+        g.sort(key=version_sort_key)
     return groups
 
 
