@@ -16,7 +16,10 @@ from tidemark.sources.state import state_root
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    state_root(df.sparkSession)
+    """Materialize ``df`` in the session's checkpoint folder and drop its lineage."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{state_root(df.sparkSession)}/checkpoints")
     return df.checkpoint(eager=True)
 
 
