@@ -42,5 +42,6 @@ def test_history_and_dimension_resume(spark):
     times = marker_times(dim.store, names)
     full = DimensionReplay(spark, d, again).run()
     assert marker_times(full.store, names) == times
+    assert local_path(full.store.path).startswith(root)
     assert_same_rows(full.dimension().collect(), dimension.listing_dimension_replay(spark, d).collect(),
                      "resumed dimension")

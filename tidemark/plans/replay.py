@@ -139,6 +139,7 @@ class HistoryReplay:
         self.base_dir = base_dir
         self.source = source
         self.spec = spec
+        self.root = root
         self.start_from_stored = start_from_stored
         self.extracts = ClassifiedExtracts(spark, base_dir, source, landed_by_clock, root=root)
         self.clocks = clocks_for(spark, base_dir, source.clock_job)
