@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.store import stored
+from tidemark.llm.store import row_key, stored
 from tidemark.llm.words import NOT_SPACE, as_bytes, gram_hashes, mix, word_chunks
 
 SHINGLE_WORDS = 5
@@ -62,24 +62,35 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(gram_hashes(words, min(size, len(words)))) if len(words) else np.zeros(0, np.uint64)
 
 
+def _shingle_sets(texts: list[bytes | None]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    for chunk in word_chunks(texts, NOT_SPACE):
+        yield chunk.first, [shingle_set(chunk.hashes[a:b], SHINGLE_WORDS)
+                            for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:], strict=True)]
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text the size of its set, a digest of it and its band keys."""
     for batch in batches:
-        texts = as_bytes(batch.column(1))
-        for chunk in word_chunks(texts, NOT_SPACE):
-            sets = [shingle_set(chunk.hashes[a:b], SHINGLE_WORDS)
-                    for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:], strict=True)]
+        for first, sets in _shingle_sets(as_bytes(batch.column("text"))):
             bands = [_band_keys(circulant_signature(s, BANDS * BAND_ROWS)).view(np.int64) if len(s) else None
                      for s in sets]
             # Sums over two mixes of the shingles stand for the set, whatever its order.
             digests = [[int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
                        for seed in (11, 12)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(chunk.first, len(sets)),
+                *batch.drop_columns(["text"]).slice(first, len(sets)).columns,
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(digests[0], pa.int64()), pa.array(digests[1], pa.int64()),
                 pa.array(bands, pa.list_(pa.int64())),
-                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-            ], names=["id", "n_shingles", "digest_a", "digest_b", "bands", "shingles"])
+            ], names=["id", "key_a", "key_b", "n_shingles", "digest_a", "digest_b", "bands"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, sets in _shingle_sets(as_bytes(batch.column("text"))):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row").slice(first, len(sets)),
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], names=["row", "shingles"])
 
 
 def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -135,8 +146,11 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())], ["a", "b"])
 
 
-def _links(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Confirmed links (``a``, ``b``) between nodes, enough of them to connect what is connected."""
+def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Confirmed links (``a``, ``b``) between nodes, enough of them to connect what is connected.
+
+    Only the texts that share a band with another are read again for their full sets.
+    """
     kept = profiles.join(nodes, "row", "left_semi")
     bands = stored(kept.select("row", "n_shingles", F.explode("bands").alias("band")), "bands")
     groups = (
@@ -147,14 +161,18 @@ def _links(profiles: DataFrame, nodes: DataFrame) -> DataFrame:
         .groupBy("n", "total", "x", "y").agg(F.min("band").alias("band"))
         .select("band", F.greatest(F.ceil(F.col("n") / BLOCK_DOCUMENTS),
                                    F.ceil(F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
-    members = (
+    members = stored(
         bands.join(groups, "band")
         .withColumn("own", F.pmod(F.xxhash64("row", F.lit(2)), "blocks").cast("int"))
         .withColumn("other", F.explode(F.expr(
             "if(blocks = 1, array(0), filter(sequence(0, blocks - 1), i -> i != own))")))
-        .select("row", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+        .select("row", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")), "members")
+    candidates = profiles.select("row", "key_a", "key_b").join(members, "row", "left_semi")
+    sets = stored(
+        texts.select("key_a", "key_b", "text").join(candidates, ["key_a", "key_b"]).select("row", "text")
+        .mapInArrow(_sets, "row long, shingles array<long>").dropDuplicates(["row"]), "sets")
     compared = (
-        members.join(kept.select("row", "shingles"), "row")
+        members.join(sets, "row")
         .groupBy("band", "i", "j").agg(F.collect_list(F.struct("row", "shingles")).alias("members"))
         .select("members"))
     return compared.mapInArrow(_confirmed, "a long, b long")
@@ -172,15 +190,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     an empty result.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = rows.select("id", *row_key(F.col("id"), F.col("text")), "text")
     profiles = stored(
-        rows.mapInArrow(_profiles, "id long, n_shingles long, digest_a long, digest_b long, "
-                                   "bands array<long>, shingles array<long>")
+        rows.mapInArrow(_profiles, "id long, key_a long, key_b long, n_shingles long, digest_a long, digest_b long, "
+                                   "bands array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "profiles")
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = stored(
         profiles.where("n_shingles > 0").groupBy(*digest)
         .agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "classes")
-    components = connected_components(_links(profiles, classes.select("row")))
+    components = connected_components(_links(rows, profiles, classes.select("row")))
     labelled = classes.join(components, classes["row"] == components["node"], "left").select(
         *digest, "least_id", F.coalesce("component", "row").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
