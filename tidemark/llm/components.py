@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are combined before each shuffle, so a node with very many neighbours
     is no burden.  Rounds are stored, which cuts the lineage.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b")
+                   .distinct(), "edges")
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
