@@ -15,15 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import as_bytes, mix
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
-#: Bounds of the sample that the weights are learned from: rows in all, and of one language.
-SAMPLE_ROWS, SAMPLE_ROWS_PER_LANGUAGE = 6_000, 1_500
+#: Bounds of the sample that the weights are learned from: rows in all, about so many of one language,
+#: and languages (the most frequent ones).
+SAMPLE_ROWS, SAMPLE_ROWS_PER_LANGUAGE, MOST_LANGUAGES = 6_000, 1_500, 1_000
 EPOCHS, ALPHA, BETA, L1, L2 = 3, 0.5, 1.0, 0.02, 0.05
 #: Term frequencies are shares of a text's n-grams; this brings them to the order of one.
 SCALE = 30.0
@@ -134,9 +135,10 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     frequency = np.zeros(BUCKETS + 1)
     for bucket, n in counted.collect():  # at most one row per bucket
         frequency[bucket] = n
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    sample = (known.withColumn("rank", rank).where(F.col("rank") <= SAMPLE_ROWS_PER_LANGUAGE)
-              .orderBy("rank", "lang").limit(SAMPLE_ROWS).select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
+    # A random share of a language's rows estimates a rank within it, without gathering the rows of a language.
+    sample = (known.join(F.broadcast(sizes), "lang").withColumn("rank", F.rand(7) * F.col("n"))
+              .where(F.col("rank") <= SAMPLE_ROWS_PER_LANGUAGE).orderBy("rank").limit(SAMPLE_ROWS).select("lang", "text")
               .mapInArrow(_features, "lang string, at array<int>, share array<float>").toArrow())
     if not sample.num_rows:
         return None
