@@ -44,7 +44,7 @@ def _byte_characters() -> list[str]:
 
 
 class BytePairCodec:
-    """Encodes and decodes words of one vocabulary."""
+    """Encodes texts with one vocabulary."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -70,9 +70,7 @@ class BytePairCodec:
             key = text[:-len(self.suffix)] + _END if ended else text
             self._automaton.add_word(key, (len(key), token))
         self._automaton.make_automaton()
-        tokens = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
-        self._texts = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
-        self.compatible = functools.lru_cache(1_000_000)(self._compatible)
+        self.compatible = functools.lru_cache(400_000)(self._compatible)
         self._known: dict[str, list[int]] = {}
 
     def _compatible(self, left: int, right: int) -> bool:
@@ -141,22 +139,30 @@ class BytePairCodec:
                 ids += found
             return ids
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list, joined by blanks."""
-        tokens = pa.ListArray.from_arrays(ids.offsets, self._texts.take(ids.values))
-        return pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), pa.scalar(None, pa.string()))
 
+def token_texts(definition: str) -> pa.Array:
+    """The text of each token id, special tokens included."""
+    spec = json.loads(definition)
+    tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
 
-@functools.lru_cache(2)
-def _codec(digest: str, holder) -> BytePairCodec:
-    return BytePairCodec(holder.definition)
+
+def decode_ids(ids: pa.ListArray, texts: pa.Array) -> pa.Array:
+    """The tokens of each list, joined by blanks."""
+    tokens = pa.ListArray.from_arrays(ids.offsets, texts.take(ids.values))
+    return pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), pa.scalar(None, pa.string()))
+
+
+@functools.lru_cache(1)
+def _codec(definition: _Definition) -> BytePairCodec:
+    return BytePairCodec(definition.text)
 
 
 class _Definition:
     """Text of a tokenizer file, compared by its digest so that each Python worker builds one codec."""
 
     def __init__(self, definition: str):
-        self.definition, self.digest = definition, hashlib.sha256(definition.encode()).hexdigest()
+        self.text, self.digest = definition, hashlib.sha256(definition.encode()).hexdigest()
 
     def __eq__(self, other):
         return self.digest == other.digest
@@ -164,9 +170,6 @@ class _Definition:
     def __hash__(self):
         return hash(self.digest)
 
-    def codec(self) -> BytePairCodec:
-        return _codec(self.digest, self)
-
 
 def read_definition(tokenizer_file: str) -> _Definition:
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -181,7 +184,7 @@ def encode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", te
     shipped = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shipped.value.codec()
+        codec = _codec(shipped.value)
         for batch in batches:
             texts = as_bytes(batch.column(1))
             for start in range(0, len(texts), 256):
@@ -201,8 +204,8 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> Dat
 
     @F.arrow_udf("string")
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = shipped.value.codec()
+        texts = token_texts(shipped.value.text)
         for column in columns:
-            yield codec.decode(column)
+            yield decode_ids(column, texts)
 
     return encoded.withColumn("decoded", tokens(F.col(ids_col)))
