@@ -100,9 +100,9 @@ def find_secrets(versions: DataFrame, ledger_path: str, rules: dict[str, Rule] =
     rows = versions.select(F.col(id_col), F.sha2(text, 256).alias("blob"), text.alias("text"))
     known = read_ledger(spark, ledger_path).groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("known"))
     unseen = (
-        rows.select("blob", "text").join(known, "blob", "left")
+        rows.select("blob", "text").dropDuplicates(["blob"]).join(known, "blob", "left")
         .withColumn("missing", F.array_except(_rule_names(rules), F.coalesce("known", F.array().cast("array<string>"))))
-        .where("size(missing) > 0").select("blob", "text", "missing").dropDuplicates(["blob"]))
+        .where("size(missing) > 0").select("blob", "text", "missing"))
     scan_contents(unseen, rules).write.mode("append").parquet(ledger_path)
 
     kinds = list(rules)
