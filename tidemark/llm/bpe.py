@@ -29,6 +29,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.store import map_texts
 from tidemark.llm.words import as_bytes
 
 #: Encoded words that a task remembers; the memory starts afresh when it is full.
@@ -195,7 +196,7 @@ def encode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", te
 
     rows = documents.select(id_col, F.col(text_col).cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, ids array<int>")
+    return rows.transform(map_texts, run, f"`{id_col}` {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.store import row_key, stored
+from tidemark.llm.store import map_texts, row_key, stored
 from tidemark.llm.words import ALPHANUMERIC, as_bytes, gram_hashes, text_of_word, word_chunks
 
 WINDOW = 13
@@ -124,20 +124,20 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
                              F.col("text").cast("string").alias("item_text"))
     item_words = stored(
         items.select(*row_key(F.col("item_id"), F.col("item_text")), F.col("item_text").alias("text"))
-        .mapInArrow(_kept([WINDOW]), "key_a long, key_b long, n_words long, prints array<long>"), "items")
+        .transform(map_texts, _kept([WINDOW]), "key_a long, key_b long, n_words long, prints array<long>"), "items")
     short = sorted(r[0] for r in item_words.where(f"n_words between 1 and {WINDOW - 1}")
                    .select("n_words").distinct().collect())  # at most twelve lengths
     lengths = [*short, WINDOW]
     item_prints = stored(
         items.select("item_id", "item_text", F.col("item_text").alias("text"))
-        .mapInArrow(_kept(lengths), "item_id string, item_text string, n_words long, prints array<long>")
+        .transform(map_texts, _kept(lengths), "item_id string, item_text string, n_words long, prints array<long>")
         .select("item_id", "item_text", F.explode("prints").alias("print")).distinct(), "item_prints")
 
     texts = documents.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema[id_col].dataType.simpleString()
     profiles = stored(
         texts.select(*row_key(F.col(id_col), F.col("text")), F.col(id_col), "text")
-        .mapInArrow(_kept(lengths), f"key_a long, key_b long, `{id_col}` {kind}, n_words long, prints array<long>"),
+        .transform(map_texts, _kept(lengths), f"key_a long, key_b long, `{id_col}` {kind}, n_words long, prints array<long>"),
         "documents")
     candidates = stored(
         profiles.select("key_a", "key_b", F.explode("prints").alias("print"))
@@ -146,7 +146,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
     hits = (
         texts.select(*row_key(F.col(id_col), F.col("text")), "text")
         .join(candidates, ["key_a", "key_b"])
-        .mapInArrow(_extended, "key_a long, key_b long, n_hit long, items array<string>")
+        .transform(map_texts, _extended, "key_a long, key_b long, n_hit long, items array<string>")
         .where("n_hit > 0").dropDuplicates(["key_a", "key_b"]))
     return profiles.drop("prints").join(hits, ["key_a", "key_b"], "left").select(
         id_col, "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),

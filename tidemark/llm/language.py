@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.store import map_texts
 from tidemark.llm.words import as_bytes, mix
 
 BUCKETS = 1 << 16
@@ -131,7 +132,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     """
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"),
                             F.col(text_col).cast("string").alias("text")).where("lang is not null and text is not null")
-    counted = known.select("text").mapInArrow(_frequencies, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
+    counted = known.select("text").transform(map_texts, _frequencies, "bucket long, n long").groupBy("bucket").agg(F.sum("n"))
     frequency = np.zeros(BUCKETS + 1)
     for bucket, n in counted.collect():  # at most one row per bucket
         frequency[bucket] = n
@@ -139,7 +140,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     # A random share of a language's rows estimates a rank within it, without gathering the rows of a language.
     sample = (known.join(F.broadcast(sizes), "lang").withColumn("rank", F.rand(7) * F.col("n"))
               .where(F.col("rank") <= SAMPLE_ROWS_PER_LANGUAGE).orderBy("rank").limit(SAMPLE_ROWS).select("lang", "text")
-              .mapInArrow(_features, "lang string, at array<int>, share array<float>").toArrow())
+              .transform(map_texts, _features, "lang string, at array<int>, share array<float>").toArrow())
     if not sample.num_rows:
         return None
     inverse = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
@@ -189,4 +190,4 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None, id_col
 
     rows = documents.select(id_col, F.col(text_col).cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{id_col}` {kind}, lang_pred string, score double")
+    return rows.transform(map_texts, run, f"`{id_col}` {kind}, lang_pred string, score double")

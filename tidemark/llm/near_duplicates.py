@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.store import row_key, stored
+from tidemark.llm.store import map_texts, row_key, stored
 from tidemark.llm.words import NOT_SPACE, as_bytes, gram_hashes, mix, word_chunks
 
 SHINGLE_WORDS = 5
@@ -170,12 +170,12 @@ def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame
     candidates = profiles.select("row", "key_a", "key_b").join(members, "row", "left_semi")
     sets = stored(
         texts.select("key_a", "key_b", "text").join(candidates, ["key_a", "key_b"]).select("row", "text")
-        .mapInArrow(_sets, "row long, shingles array<long>").dropDuplicates(["row"]), "sets")
+        .transform(map_texts, _sets, "row long, shingles array<long>").dropDuplicates(["row"]), "sets")
     compared = (
         members.join(sets, "row")
         .groupBy("band", "i", "j").agg(F.collect_list(F.struct("row", "shingles")).alias("members"))
         .select("members"))
-    return compared.mapInArrow(_confirmed, "a long, b long")
+    return compared.transform(map_texts, _confirmed, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,7 +192,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.select("id", *row_key(F.col("id"), F.col("text")), "text")
     profiles = stored(
-        rows.mapInArrow(_profiles, "id long, key_a long, key_b long, n_shingles long, digest_a long, digest_b long, "
+        rows.transform(map_texts, _profiles, "id long, key_a long, key_b long, n_shingles long, digest_a long, digest_b long, "
                                    "bands array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "profiles")
     digest = ["digest_a", "digest_b", "n_shingles"]

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.store import map_texts
 from tidemark.llm.words import ALPHANUMERIC, as_bytes, text_of_word, word_chunks
 
 WORD_BUCKETS, RANK = 1 << 16, 8
@@ -110,7 +111,7 @@ def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str =
     sample = (labelled.select(F.col(label_col).cast("double").alias("label"), F.col(text_col).cast("string"),
                               *[F.col(c).cast("double") for c in metadata])
               .where("label in (0, 1)").limit(SAMPLE_ROWS)
-              .mapInArrow(_sampled, "label double, statistics array<double>, at array<int>, share array<float>")
+              .transform(map_texts, _sampled, "label double, statistics array<double>, at array<int>, share array<float>")
               .toArrow())
     if not sample.num_rows:
         return None
@@ -168,4 +169,4 @@ def score_quality(documents: DataFrame, machine: Machine | None, id_col: str = "
 
     rows = documents.select(id_col, F.col(text_col).cast("string").alias("text"),
                             *[F.col(c).cast("double") for c in metadata])
-    return rows.mapInArrow(run, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, score double")
+    return rows.transform(map_texts, run, f"`{id_col}` {rows.schema[id_col].dataType.simpleString()}, score double")

@@ -30,3 +30,19 @@ def row_key(id_col: Column, text_col: Column) -> list[Column]:
     """
     return [F.xxhash64(id_col, text_col, text_col.isNull()).alias("key_a"),
             F.xxhash64(F.lit("b"), text_col, id_col, id_col.isNull()).alias("key_b")]
+
+
+#: Rows that a Python worker receives at a time.  Texts can be long, and several workers share an executor's memory.
+BATCH_ROWS = 1_000
+
+
+def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
+    """``mapInArrow`` over rows that hold texts, in batches of at most ``BATCH_ROWS``.
+
+    The batch size is a setting of the session, which stays lowered.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(setting))
+    if not 0 < current <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+    return rows.mapInArrow(function, schema)
