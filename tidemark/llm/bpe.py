@@ -15,7 +15,6 @@ planned and shipped to the tasks; its size is fixed.
 from __future__ import annotations
 
 import functools
-import hashlib
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -74,6 +73,11 @@ class BytePairCodec:
         self.compatible = functools.lru_cache(400_000)(self._compatible)
         self._known: dict[str, list[int]] = {}
 
+    def close(self) -> None:
+        """Let go of what was remembered.  Python workers outlive their tasks, and their memory counts."""
+        self._known.clear()
+        self.compatible = None  # it refers back to this object
+
     def _compatible(self, left: int, right: int) -> bool:
         """Whether the encoder leaves ``left`` and ``right`` side by side.
 
@@ -154,27 +158,9 @@ def decode_ids(ids: pa.ListArray, texts: pa.Array) -> pa.Array:
     return pc.if_else(ids.is_valid(), pc.binary_join(tokens, " "), pa.scalar(None, pa.string()))
 
 
-@functools.lru_cache(1)
-def _codec(definition: _Definition) -> BytePairCodec:
-    return BytePairCodec(definition.text)
-
-
-class _Definition:
-    """Text of a tokenizer file, compared by its digest so that each Python worker builds one codec."""
-
-    def __init__(self, definition: str):
-        self.text, self.digest = definition, hashlib.sha256(definition.encode()).hexdigest()
-
-    def __eq__(self, other):
-        return self.digest == other.digest
-
-    def __hash__(self):
-        return hash(self.digest)
-
-
-def read_definition(tokenizer_file: str) -> _Definition:
+def read_definition(tokenizer_file: str) -> str:
     with open(tokenizer_file, encoding="utf-8") as f:
-        return _Definition(f.read())
+        return f.read()
 
 
 def encode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,7 +171,7 @@ def encode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", te
     shipped = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shipped.value)
+        codec = BytePairCodec(shipped.value)
         for batch in batches:
             texts = as_bytes(batch.column(1))
             for start in range(0, len(texts), 256):
@@ -193,6 +179,7 @@ def encode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", te
                        for t in texts[start:start + 256]]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(ids)), pa.array(ids, pa.list_(pa.int32()))], [id_col, "ids"])
+        codec.close()
 
     rows = documents.select(id_col, F.col(text_col).cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
@@ -205,7 +192,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> Dat
 
     @F.arrow_udf("string")
     def tokens(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts = token_texts(shipped.value.text)
+        texts = token_texts(shipped.value)
         for column in columns:
             yield decode_ids(column, texts)
 
