@@ -103,8 +103,22 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_labels: int) -> np.ndarray:
-    """FTRL-proximal weights per feature and label; the last feature is the intercept."""
+class _Rows:
+    """The sample's features, weighted one row at a time to save memory.  The last feature is the intercept."""
+
+    def __init__(self, sample: pa.Table, inverse: np.ndarray):
+        lists = [sample[name].combine_chunks() for name in ("at", "share")]
+        self.at, self.share = (x.values.to_numpy() for x in lists)
+        self.offsets, self.inverse = lists[0].offsets.to_numpy(), inverse
+
+    def features(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(self.offsets[i], self.offsets[i + 1])
+        at = self.at[part]
+        return np.append(at, BUCKETS), np.append(SCALE * self.share[part] * self.inverse[at], 1.0)
+
+
+def _fit(rows: _Rows, chosen: np.ndarray, labels: np.ndarray, n_labels: int) -> np.ndarray:
+    """FTRL-proximal weights per feature and label, learned from the ``chosen`` rows."""
     z, n = np.zeros((2, BUCKETS + 1, n_labels))
 
     def weights(at):
@@ -113,8 +127,8 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, n_labels
 
     order = np.random.default_rng(5)
     for _ in range(EPOCHS):
-        for i in order.permutation(len(rows)):
-            at, x = rows[i]
+        for i in order.permutation(chosen):
+            at, x = rows.features(i)
             w = weights(at)
             error = _softmax(x @ w)
             error[labels[i]] -= 1
@@ -146,15 +160,12 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     inverse = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
     languages = sorted(set(sample["lang"].to_pylist()))
     labels = np.array([languages.index(x) for x in sample["lang"].to_pylist()])
-    rows = []
-    for at, share in zip(sample["at"], sample["share"], strict=True):
-        at, share = at.values.to_numpy(), share.values.to_numpy()
-        rows.append((np.append(at, BUCKETS), np.append(SCALE * share * inverse[at], 1.0)))
-    held_back = np.arange(len(rows)) % 5 == 4
-    weights = _fit([r for r, h in zip(rows, held_back, strict=True) if not h], labels[~held_back], len(languages))
+    rows = _Rows(sample, inverse)
+    held_back = np.arange(len(labels)) % 5 == 4
+    weights = _fit(rows, np.flatnonzero(~held_back), labels, len(languages))
     temperature = 1.0
     if held_back.any():
-        scores = np.array([x @ weights[at] for (at, x), h in zip(rows, held_back, strict=True) if h])
+        scores = np.array([x @ weights[at] for at, x in map(rows.features, np.flatnonzero(held_back))])
         loss = {t: -np.log(_softmax(scores / t)[np.arange(len(scores)), labels[held_back]] + 1e-12).mean()
                 for t in np.geomspace(0.1, 10, 41)}
         temperature = float(min(loss, key=loss.get))
