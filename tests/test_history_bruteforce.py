@@ -46,6 +46,16 @@ def test_dimension_replay(spark, folder):
     assert_same_rows(actual, expected, "dimension replay")
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dimension_has_one_row_per_history_row(spark, folder):
+    """Also when history rows share a version key, and after every refresh."""
+    d = dimension.dimension_replay(spark, data_dir(folder))
+    for k, _ in d.steps:
+        rows = d._segment(k, "open").count() + d._segment(k, "closed").count()
+        history = d.history.history(upto=k) if k == d.steps[0][0] else d.history.run_output(k)
+        assert rows == history.count()
+
+
 def test_replay_laws(spark):
     """At most one NULL-ended version per listing, and a second run changes nothing."""
     d = data_dir("sf0.001")

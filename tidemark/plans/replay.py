@@ -31,7 +31,7 @@ from tidemark.operators.history import (
     LEAD, SEGMENT, HistorySpec, advance_open, initial_load, set_aside,
 )
 from tidemark.plans.common import clocks_for, ts_lit
-from tidemark.sources.state import RunStore
+from tidemark.sources.state import RunStore, files_by, job_fingerprint
 from tidemark.sources.tables import read_table
 
 
@@ -66,9 +66,10 @@ def read_existing(spark: SparkSession, paths: list[str], schema: StructType) ->
 class ClassifiedExtracts:
     """Every extract cleaned once: per (extract, key) a quarantine flag and the clean row.
 
-    Stored partitioned by ``extract_id`` so each run reads only its own
-    extract.  With ``landed_by_clock`` a run sees only the rows that had
-    landed (``loaded_at``) by its own clock.
+    Each extract is stored and committed on its own, under a name that
+    follows the files it came in.  A new extract adds a table, a re-delivered
+    one replaces its own, and the others stay.  With ``landed_by_clock`` a run
+    sees only the rows that had landed (``loaded_at``) by its own clock.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, source: ExtractSource,
@@ -76,57 +77,65 @@ class ClassifiedExtracts:
         self.spark = spark
         self.base_dir = base_dir
         self.source = source
-        self.landed_by_clock = landed_by_clock
+        self.clocks = clocks_for(spark, base_dir, source.clock_job) if landed_by_clock else None
         self.store = RunStore(spark, f"{source.table}_classified", root=root, base_dir=base_dir,
                               landed_by_clock=landed_by_clock, key=source.key, payload=source.payload)
-        self._table: DataFrame | None = None
-        self._source_frame = None
         self.materialize = materialize
+        self._files: dict | None = None
 
-    def compute(self) -> DataFrame:
-        if self._source_frame is not None:
-            extract = self._source_frame()
-        else:
+    def compute(self, extract: DataFrame | None = None) -> DataFrame:
+        if extract is None:
             extract = read_table(self.spark, self.base_dir, self.source.table)
-        if self.landed_by_clock:
-            clocks = clocks_for(self.spark, self.base_dir, self.source.clock_job)
+        if self.clocks is not None:
             clock = F.lit(None).cast("timestamp_ntz")
-            for k, ts in sorted(clocks.items()):
+            for k, ts in sorted(self.clocks.items()):
                 clock = F.when(F.col("extract_id") == k, ts_lit(ts)).otherwise(clock)
             extract = extract.where(F.col("loaded_at") <= clock)
         return classify_keys(extract, ["extract_id"], list(self.source.key), list(self.source.payload))
 
+    def files(self) -> dict:
+        """Fingerprint of the files of each extract."""
+        if self._files is None:
+            self._files = files_by(read_table(self.spark, self.base_dir, self.source.table), "extract_id")
+        return self._files
+
+    def name(self, k: int | None) -> str:
+        """Changes whenever the rows of extract ``k`` may have changed."""
+        clock = self.clocks.get(k) if self.clocks is not None else None
+        return f"extract-{k}-{job_fingerprint(files=self.files().get(k), clock=clock)}"
+
+    def table_of(self, k: int | None) -> DataFrame:
+        if not self.materialize:
+            return self.compute().where(F.col("extract_id") == k)
+        if not self.store.is_committed(self.name(k)):
+            extract = read_table(self.spark, self.base_dir, self.source.table)
+            self.store.write(self.compute(extract.where(F.col("extract_id").eqNullSafe(F.lit(k)))), self.name(k))
+        return self.store.read(self.name(k))
+
     def table(self) -> DataFrame:
-        """All extracts classified.  Materialized once unless ``materialize`` is off.
+        """All extracts classified.  Materialized unless ``materialize`` is off.
 
         Without materializing, a filter on ``extract_id`` is pushed through the
         aggregation to the scan, which suits jobs that use one extract.
         """
-        if not self.materialize:
+        if not self.materialize or not self.files():
             return self.compute()
-        if self._table is None:
-            if not self.store.is_committed("all"):
-                self.store.write(self.compute(), "all", partition_by=["extract_id"])
-            # extract_id is a partition folder name; read it back with its declared type
-            self._table = self.store.read("all").withColumn("extract_id", F.col("extract_id").cast("bigint"))
-        return self._table
+        schema = [self.table_of(k) for k in self.files()][0].schema
+        return self.spark.read.schema(schema).parquet(*[self.store.run_path(self.name(k)) for k in self.files()])
 
     def clean(self, k: int | None = None) -> DataFrame:
-        t = self.table()
-        if k is not None:
-            t = t.where(F.col("extract_id") == k)
+        t = self.table() if k is None else self.table_of(k)
         return t.where(~F.col("quarantined")).select(
             "extract_id", *[F.col(f"row.{c}").alias(c) for c in self.source.columns])
 
     def flagged(self, k: int) -> DataFrame:
         """Extract k as one row per key: its clean payload (NULL if quarantined) and the flag."""
-        t = self.table().where(F.col("extract_id") == k)
         key = list(self.source.key)
-        return t.select(*key, *[F.col(f"row.{c}").alias(c) for c in self.source.payload], "quarantined")
+        return self.table_of(k).select(
+            *key, *[F.col(f"row.{c}").alias(c) for c in self.source.payload], "quarantined")
 
     def quarantined_keys(self, k: int) -> DataFrame:
-        return (self.table().where((F.col("extract_id") == k) & F.col("quarantined"))
-                .select(*self.source.key))
+        return self.table_of(k).where(F.col("quarantined")).select(*self.source.key)
 
 
 class HistoryReplay:
@@ -145,14 +154,29 @@ class HistoryReplay:
         self.clocks = clocks_for(spark, base_dir, source.clock_job)
         self.runs = runs if runs is not None else sorted(self.clocks)
         self.store = RunStore(spark, name, root=root, base_dir=base_dir, source=repr(source),
-                              spec=repr(spec), stored=start_from_stored, landed=landed_by_clock,
-                              runs=self.runs)
+                              spec=repr(spec), stored=start_from_stored, landed=landed_by_clock)
         self.layout = spec.layout(source.columns)
         self._schema_cache: StructType | None = None
+        self._idents: dict[int, str] | None = None
 
     # -- layout helpers -------------------------------------------------------------
     def _run_name(self, k: int) -> str:
-        return f"run-{k:05d}"
+        """Run k's name follows everything it depends on: the run before it, its extract and its clock.
+
+        A new extract therefore adds one run.  A re-delivered extract or a
+        corrected clock renames, and so repeats, its own run and later ones.
+        """
+        if self._idents is None:
+            stored = None
+            if self.start_from_stored:
+                table = read_table(self.spark, self.base_dir, self.start_from_stored)
+                stored = files_by(table.withColumn("all", F.lit(1)), "all")
+            chain = job_fingerprint(stored=stored)
+            self._idents = {0: chain}
+            for run in self.runs:
+                chain = job_fingerprint(previous=chain, extract=self.extracts.name(run), clock=self.clocks[run])
+                self._idents[run] = chain
+        return f"run-{k:05d}-{self._idents[k]}"
 
     def _segment_path(self, k: int, segment: str) -> str:
         return f"{self.store.run_path(self._run_name(k))}/{SEGMENT}={segment}"
@@ -222,8 +246,9 @@ class HistoryReplay:
                 frame = self._run0_frame() if self.start_from_stored else self._first_load_frame()
             else:
                 frame = self._run_frame(k, prev)
-            self.store.write(frame, name, partition_by=[SEGMENT])
+            # The run counts as done once its own output is committed, so that comes last.
             self._write_side_outputs(k, prev)
+            self.store.write(frame, name, partition_by=[SEGMENT])
         return self
 
     def _write_side_outputs(self, k: int, prev: int | None) -> None:
@@ -235,7 +260,7 @@ class HistoryReplay:
                 "reason", F.lit("null_version_time"))
         else:
             aside = set_aside(self._read_segment(prev, "open"), src, self.spec, self.clocks[k])
-        self.store.write(aside.withColumn("extract_id", F.lit(k).cast("bigint")), f"aside-{k:05d}")
+        self.store.write(aside.withColumn("extract_id", F.lit(k).cast("bigint")), f"aside-{self._run_name(k)}")
 
     # -- results --------------------------------------------------------------------
     def run_ids(self, upto: int | None = None) -> list[int]:
@@ -259,5 +284,5 @@ class HistoryReplay:
 
     def set_aside_rows(self) -> DataFrame:
         self.run()
-        names = [f"aside-{k:05d}" for k in self.runs]
+        names = [f"aside-{self._run_name(k)}" for k in self.runs]
         return self.spark.read.parquet(*[self.store.run_path(n) for n in names])

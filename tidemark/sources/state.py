@@ -14,14 +14,13 @@ gets a private temporary folder.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import tempfile
-from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -46,24 +45,29 @@ def state_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
-@functools.lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """Hash of this library's own source, so state is reused only by the code that wrote it."""
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha1()
-    for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
-            digest.update(str(f.relative_to(root)).encode("utf-8"))
-            digest.update(f.read_bytes())
-    return digest.hexdigest()[:16]
+#: Raise this when stored run outputs change their meaning; state of another version is not read.
+STATE_VERSION = 2
 
 
 def job_fingerprint(**parts) -> str:
-    """Stable short id for a job's inputs, parameters and code."""
-    text = json.dumps({"code": code_fingerprint(), **parts}, sort_keys=True, default=str)
+    """Stable short id for a job's inputs and parameters."""
+    text = json.dumps({"state": STATE_VERSION, **parts}, sort_keys=True, default=str)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+def files_by(table: DataFrame, column: str) -> dict[object, str]:
+    """For each value of ``column``, a fingerprint of the table's files that hold it.
+
+    It changes when such a file is added, removed or rewritten.  The scan
+    reads that one column; one row per value comes back.
+    """
+    files = table.groupBy(column, "_metadata.file_path", "_metadata.file_size",
+                          "_metadata.file_modification_time").agg(F.count("*").alias("n"))
+    names = [c for c in files.columns if c != column]
+    rows = files.groupBy(column).agg(F.bit_xor(F.xxhash64(*names)), F.bit_xor(F.xxhash64(F.lit(1), *names))).collect()
+    return {r[0]: f"{r[1]:x}{r[2]:x}" for r in rows}
+
+
 class RunStore:
     """Committed per-run outputs of one job instance under ``<root>/<job>/<fingerprint>``.
 
@@ -120,6 +124,3 @@ class RunStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.run_path(name))
-
-    def read_many(self, names: list[str], schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[self.run_path(n) for n in names])

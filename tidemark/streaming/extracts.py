@@ -195,7 +195,7 @@ class LandedHistoryReplay(HistoryReplay):
         chain, self._idents = job_fingerprint(stored=from_stored, spec=repr(spec)), {}
         self._idents[0] = chain
         for k in self.runs:
-            chain = job_fingerprint(previous=chain, extract=k, batches=batches[k])
+            chain = job_fingerprint(previous=chain, extract=k, batches=batches[k], clock=self.clocks[k])
             self._idents[k] = chain
 
     def _run_name(self, k: int) -> str:
