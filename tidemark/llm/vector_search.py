@@ -24,6 +24,8 @@ TREES, DEPTH = 8, 6
 SAMPLE_ROWS = 10_000
 #: Part of all leaves that a query reaches.  It suits vectors without clear clusters, the hardest case.
 REACHED_LEAVES = 0.16
+#: Vectors of the sample that a query reaches in some tree at least.  Small tables are thus searched whole.
+LEAST_REACHED = 200
 #: Vectors and queries that one task compares at a time.
 BLOCK_ROWS = 10_000
 
@@ -33,13 +35,14 @@ class Forest(NamedTuple):
 
     normals: np.ndarray     # tree, node, dimension
     thresholds: np.ndarray  # tree, node
+    sizes: np.ndarray       # vectors of the sample in each leaf, numbered over the whole forest
 
 
 def grow_forest(sample: np.ndarray) -> Forest:
     """Planes from a sample.  Equal vectors always share a leaf."""
     chances = np.random.default_rng(17)
-    nodes = 2**DEPTH - 1
-    forest = Forest(np.zeros((TREES, nodes, sample.shape[1])), np.zeros((TREES, nodes)))
+    nodes, sample = 2**DEPTH - 1, np.unique(sample, axis=0)
+    forest = Forest(np.zeros((TREES, nodes, sample.shape[1])), np.zeros((TREES, nodes)), np.zeros(0))
     for tree in range(TREES):
         members = {0: sample}
         for node in range(nodes):
@@ -54,7 +57,7 @@ def grow_forest(sample: np.ndarray) -> Forest:
                 members[2 * node + 1], members[2 * node + 2] = rows[~right], rows[right]
             else:
                 members[2 * node + 1] = members[2 * node + 2] = rows
-    return forest
+    return forest._replace(sizes=np.bincount(leaves_of(forest, sample).ravel(), minlength=TREES * 2**DEPTH))
 
 
 def leaves_of(forest: Forest, vectors: np.ndarray) -> np.ndarray:
@@ -74,11 +77,13 @@ def nearest_leaves(forest: Forest, query: np.ndarray) -> list[int]:
     margins = forest.normals @ query - forest.thresholds
     queue = [(0.0, tree, 0) for tree in range(TREES)]
     reached: list[int] = []
+    within = [0] * TREES
     wanted = max(TREES, round(REACHED_LEAVES * TREES * 2**DEPTH))
-    while queue and len(reached) < wanted:
+    while queue and (len(reached) < wanted or max(within) < LEAST_REACHED):
         distance, tree, node = heapq.heappop(queue)
         if node >= 2**DEPTH - 1:
             reached.append(tree * 2**DEPTH + node - (2**DEPTH - 1))
+            within[tree] += forest.sizes[reached[-1]]
             continue
         margin = margins[tree, node]
         near = 2 * node + 1 + (margin > 0)
