@@ -277,7 +277,7 @@ def transitions(hist, col):
     for r in rs:
         starts.setdefault((r["list_id"], r["valid_from"]), []).append(r)
     for a in rs:
-        if a["valid_to"] is None:
+        if a["valid_to"] is None or a["list_id"] is None:  # a move is between versions of one listing
             continue
         for b in starts.get((a["list_id"], a["valid_to"]), []):
             if a[col] != b[col]:

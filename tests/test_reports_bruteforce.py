@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import SEGMENT
-from tidemark.plans import current_state, listing, status
+from tidemark.plans import current_state, dimension, listing, status
 from tests import bruteforce as bf
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -93,3 +93,29 @@ def test_repair_report_lists_kept_sentinel_rows(spark, folder):
     kept = [r for r in repaired if r[bf.LISTING_HISTORY.index("valid_to")] == bf.SENTINEL]
     got = listing.sentinel_rows_kept_by_repair(spark, data_dir(folder)).collect()
     assert_same_rows(got, kept, "kept by repair")
+
+
+def test_stored_results_are_tables(spark):
+    """First loads, runs and repairs are stored before they are returned."""
+    d = data_dir("sf0.001")
+    for job in (listing.listing_history_first_load, listing.listing_history_run, listing.listing_history_marker_repair,
+                status.status_history_first_load, dimension.listing_dimension_first_build):
+        result = job(spark, d)
+        files = result.inputFiles()
+        assert files and all("/tidemark/tables/" in f for f in files)
+        assert spark.read.parquet(files[0].rsplit("/", 1)[0]).count() == result.count() > 0
+
+
+def test_transitions_have_a_key(spark):
+    for job in (listing.seller_transfers, listing.event_moves):
+        assert job(spark, data_dir("odd")).where("list_id is null").count() == 0
+
+
+def test_heavy_sellers_hold_their_share(spark):
+    d = data_dir("sf0.001")
+    rows = [r for r in listing.listing_clean_extract(spark, d).select("seller_id").collect() if r.seller_id is not None]
+    counts = {}
+    for r in rows:
+        counts[r.seller_id] = counts.get(r.seller_id, 0) + 1
+    expected = {s: n / len(rows) for s, n in counts.items() if n / len(rows) >= 0.01}
+    assert {r.seller_id: r.share for r in listing.heavy_sellers_approx(spark, d).collect()} == expected

@@ -25,6 +25,7 @@ from tidemark.plans.common import (
     LISTING_HISTORY_JOB, clocks_for, prepare_session, runs_open_at,
 )
 from tidemark.plans.replay import ClassifiedExtracts, ExtractSource, HistoryReplay
+from tidemark.sources.sinks import stored_as_table
 from tidemark.sources.tables import LISTING_HISTORY_COLUMNS, LISTING_SOURCE_COLUMNS, read_table
 
 LISTING = ExtractSource(
@@ -216,16 +217,14 @@ def heavy_sellers_approx(spark: SparkSession, base_dir: str, min_share: float =
     """Sellers holding at least ``min_share`` of clean extract rows with a seller.
 
     Counts are partial-aggregated per task before the shuffle, so the hot
-    seller costs no more than any other.  Only the single total comes to
-    the driver.
+    seller costs no more than any other.  The total is a scalar subquery
+    over the counts.
     """
     prepare_session(spark)
     clean = listing_clean_extract(spark, base_dir).where(F.col("seller_id").isNotNull())
     counts = clean.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n"))
-    total = clean.agg(F.count(F.lit(1)).alias("t")).first().t or 0
-    if total == 0:
-        return counts.select("seller_id", F.lit(0.0).alias("share")).limit(0)
-    return (counts.select("seller_id", (F.col("n") / F.lit(float(total))).alias("share"))
+    total = counts.agg(F.sum("n")).scalar()
+    return (counts.select("seller_id", (F.col("n") / total).alias("share"))
             .where(F.col("share") >= min_share))
 
 
@@ -306,7 +305,8 @@ def listing_history_marker_audit(spark: SparkSession, base_dir: str) -> DataFram
 def listing_history_marker_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drop or reopen sentinel-ended rows left by a run in the wrong marker mode."""
     prepare_session(spark)
-    return intervals.marker_repair(stored_history(spark, base_dir), KEY, LISTING_SOURCE_COLUMNS)
+    repaired = intervals.marker_repair(stored_history(spark, base_dir), KEY, LISTING_SOURCE_COLUMNS)
+    return stored_as_table(repaired, "listing_history")
 
 
 def sentinel_rows_kept_by_repair(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -348,7 +348,8 @@ def listing_history_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
     clocks = clocks_for(spark, base_dir, LISTING_HISTORY_JOB)
     first = min(clocks)
     clean = _classified(spark, base_dir, materialize=False).clean(first).drop("extract_id")
-    return hist.initial_load(clean, LISTING_SPEC, clocks[first]).select(*LISTING_HISTORY_COLUMNS)
+    loaded = hist.initial_load(clean, LISTING_SPEC, clocks[first]).select(*LISTING_HISTORY_COLUMNS)
+    return stored_as_table(loaded, "listing_history")
 
 
 def _run1_inputs(spark, base_dir):
@@ -363,7 +364,7 @@ def listing_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Advance the stored history by one run on clean extract 1 at its run clock."""
     prepare_session(spark)
     stored, clean, qkeys, t1 = _run1_inputs(spark, base_dir)
-    return hist.advance_history(clean, stored, LISTING_SPEC, t1, qkeys)
+    return stored_as_table(hist.advance_history(clean, stored, LISTING_SPEC, t1, qkeys), "listing_history")
 
 
 def listing_changeset(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tidemark.operators.checks import check_unique
 from tidemark.operators.history import HistorySpec, initial_load
 from tidemark.plans.common import STATUS_HISTORY_JOB, clocks_for, prepare_session, runs_open_at
 from tidemark.plans.replay import ClassifiedExtracts, ExtractSource, HistoryReplay
+from tidemark.sources.sinks import stored_as_table
 from tidemark.sources.tables import STATUS_SOURCE_COLUMNS, read_table
 
 STATUS = ExtractSource(
@@ -87,7 +88,8 @@ def status_history_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
     clocks = clocks_for(spark, base_dir, STATUS_HISTORY_JOB)
     first = min(clocks)
     clean = ClassifiedExtracts(spark, base_dir, STATUS, materialize=False).clean(first).drop("extract_id")
-    return initial_load(clean, STATUS_SPEC, clocks[first]).select(*HISTORY_COLUMNS)
+    loaded = initial_load(clean, STATUS_SPEC, clocks[first]).select(*HISTORY_COLUMNS)
+    return stored_as_table(loaded, "status_history")
 
 
 def replay(spark: SparkSession, base_dir: str, hard_deletes: bool = False,

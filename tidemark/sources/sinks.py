@@ -7,22 +7,32 @@ overwrite a path that the same plan reads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.state import state_root
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store a result as a Parquet table at ``path``, replacing what is there.
+    """Store a result as a Parquet table at ``path``, which must not exist yet.
 
-    Use a fresh path per version: overwriting a path that ``df`` reads
-    would destroy its own input.
+    Each version of a table gets a path of its own.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def stored_as_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored as a new version of table ``name`` in the shared state folder, and read back."""
+    path = f"{state_root(df.sparkSession)}/tidemark/tables/{name}/{uuid.uuid4().hex}"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a temporary view; returns the view as a DataFrame."""
     df.createOrReplaceTempView(name)
