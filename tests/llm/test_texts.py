@@ -110,7 +110,9 @@ def test_encoding_equals_the_tokenizers_library(spark):
     texts = ["".join(chances.choices(letters, k=chances.randrange(80))) for _ in range(300)]
     texts += [None, "", " \n", "<|endoftext|> a<|startoftext|>B", "I'LL don't", "haha" * 3000, "!" * 2000, "ΑΣ"]
     library = Tokenizer.from_file(tokenizer_file())
-    rows = bpe.decode(bpe.encode(table(spark, texts), tokenizer_file()), tokenizer_file()).collect()
+    both = bpe.encode(table(spark, texts), tokenizer_file(), decoded=True)
+    rows = both.collect()
+    assert bpe.decode(both.drop("decoded"), tokenizer_file()).collect() == rows
     for row in rows:
         ids = library.encode(texts[row.doc_id - 1] or "", add_special_tokens=False).ids
         assert row.ids == ids

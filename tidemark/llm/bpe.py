@@ -163,27 +163,34 @@ def read_definition(tokenizer_file: str) -> str:
         return f.read()
 
 
-def encode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
     """Per row of ``documents`` its id and ``ids``, the token ids of its whole text.
 
-    Null and empty texts, and texts of white space only, give an empty list.
+    With ``decoded`` there is a column of that name too, as from ``decode``.
+    It is made by the same Python worker, so a task never feeds one worker
+    from another.  Null and empty texts, and texts of white space only, give
+    an empty list.
     """
     shipped = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = BytePairCodec(shipped.value)
+        tokens = token_texts(shipped.value) if decoded else None
         for batch in batches:
             texts = as_bytes(batch.column(1))
             for start in range(0, len(texts), 256):
-                ids = [np.array(codec.encode((t or b"").decode("utf-8", "replace")), np.int32)
-                       for t in texts[start:start + 256]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(ids)), pa.array(ids, pa.list_(pa.int32()))], [id_col, "ids"])
+                ids = pa.array([np.array(codec.encode((t or b"").decode("utf-8", "replace")), np.int32)
+                                for t in texts[start:start + 256]], pa.list_(pa.int32()))
+                columns = {id_col: batch.column(0).slice(start, len(ids)), "ids": ids}
+                if decoded:
+                    columns["decoded"] = decode_ids(ids, tokens)
+                yield pa.RecordBatch.from_pydict(columns)
         codec.close()
 
     rows = documents.select(id_col, F.col(text_col).cast("string").alias("text"))
     kind = rows.schema[id_col].dataType.simpleString()
-    return rows.transform(map_texts, run, f"`{id_col}` {kind}, ids array<int>")
+    return rows.transform(map_texts, run, f"`{id_col}` {kind}, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:

@@ -99,8 +99,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text they decode to."""
-    encoded = bpe.decode(bpe.encode(documents, tokenizer_file()), tokenizer_file())
-    return encoded.select(
+    return bpe.encode(documents, tokenizer_file(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
