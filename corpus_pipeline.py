@@ -17,12 +17,9 @@ from tidemark.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents in a language that can be told; texts without a letter go.
 
-    The languages are learned from the documents themselves.  Rows without
-    an id stay unless all of them have to go.
+    The languages are learned from the documents themselves.
     """
-    found = language.identify_languages(docs, language.learn_languages(docs))
-    rejected = found.where(found["lang_pred"] == language.UNKNOWN).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return language.without_unknown_languages(docs, language.learn_languages(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

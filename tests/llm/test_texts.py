@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import bpe, decontamination, licenses, line_spread, near_duplicates, secret_ledger
+from tidemark.llm import bpe, decontamination, language, licenses, line_spread, near_duplicates, secret_ledger
 from tidemark.llm.jobs import tokenizer_file
 from tidemark.llm.store import new_path
 
@@ -65,6 +66,23 @@ def test_near_duplicates_of_repeated_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (5, 5), (7, 7)]
 
 
+def test_stages_judge_each_text_under_a_repeated_or_null_id(spark):
+    quoted = " ".join(words(30, 1))
+    rows = [(1, "first text of five words"), (5, "first text of five words"), (5, "another one"), (5, quoted), (5, None),
+            (None, quoted), (None, "another one"), (7, "123 !")]
+    documents = spark.createDataFrame(rows, "doc_id int, text string").withColumn("key_a", F.lit("x"))
+    bench = spark.createDataFrame([(1, quoted)], "item_id long, text string")
+
+    def left(found):
+        assert found.columns == documents.columns
+        return {(r.doc_id, r.text) for r in found.collect()}
+
+    assert left(near_duplicates.without_near_duplicates(documents)) == set(rows) - {rows[1], rows[5], rows[6]}
+    assert left(decontamination.without_contaminated(documents, bench)) == set(rows) - {rows[3], rows[5]}
+    model = language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1), np.float32), np.zeros(1), 1.0)
+    assert left(language.without_unknown_languages(documents, model)) == set(rows) - {rows[4], rows[7]}
+
+
 def contaminated(text, items):
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     doc, hit, names = re.findall(pattern, lower(text)), set(), set()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.store import map_texts, row_key, stored
+from tidemark.llm.store import map_texts, row_key, stored, without_rows
 from tidemark.llm.words import ALPHANUMERIC, as_bytes, gram_hashes, text_of_word, word_chunks
 
 WINDOW = 13
@@ -160,7 +160,9 @@ def is_contaminated(n_hit, n_words):
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """``documents`` without the contaminated ones.  Rows without an id always stay."""
-    found = contamination(documents, benchmark, id_col, text_col)
-    bad = found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(id_col).distinct()
-    return documents.join(bad, id_col, "left_anti").select(*documents.columns)
+    """``documents`` without the contaminated ones.  Each row is judged by its own text, whatever its id."""
+    text = F.col(text_col).cast("string")
+    keyed = documents.select(F.struct(*row_key(F.col(id_col), text)).alias("row"), text.alias("text"))
+    found = contamination(keyed, benchmark, "row")
+    bad = found.where(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("row.*").distinct()
+    return without_rows(documents, bad, id_col, text_col)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.store import map_texts
+from tidemark.llm.store import map_texts, row_key, without_rows
 from tidemark.llm.words import as_bytes, mix
 
 BUCKETS = 1 << 16
@@ -173,6 +173,15 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return LanguageModel(languages, table, weights[-1], temperature)
 
 
+def without_unknown_languages(documents: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
+                              text_col: str = "text") -> DataFrame:
+    """``documents`` without those whose language cannot be told.  Each row is judged by its own text."""
+    text = F.col(text_col).cast("string")
+    keyed = documents.select(F.struct(*row_key(F.col(id_col), text)).alias("row"), text.alias("text"))
+    unknown = identify_languages(keyed, model, "row").where(F.col("lang_pred") == UNKNOWN).select("row.*").distinct()
+    return without_rows(documents, unknown, id_col, text_col)
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Per row of ``documents``: its id, ``lang_pred`` and ``score``, the probability of that language.

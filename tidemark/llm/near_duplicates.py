@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.store import map_texts, row_key, stored
+from tidemark.llm.store import map_texts, row_key, stored, without_rows
 from tidemark.llm.words import NOT_SPACE, as_bytes, gram_hashes, mix, word_chunks
 
 SHINGLE_WORDS = 5
@@ -178,19 +178,10 @@ def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame
     return compared.transform(map_texts, _confirmed, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Group documents that are linked, directly or through others, by similar shingle sets.
-
-    Returns per row of ``documents``: the id under its own name,
-    ``n_shingles`` (size of its set), ``component_id`` (smallest id that it
-    reaches, its own included) and ``kept`` (whether that is its own).
-    Null, empty and blank texts have no shingles and are linked with
-    nothing.  Repeated rows each get a row.  A null id never becomes a
-    ``component_id`` unless the group has no other.  An empty table gives
-    an empty result.
-    """
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    rows = rows.select("id", *row_key(F.col("id"), F.col("text")), "text")
+def _grouped(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row of ``documents``: ``id``, its two row keys, ``n_shingles``, ``component_id`` and ``kept``."""
+    text = F.col(text_col).cast("string")
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), *row_key(F.col(id_col), text), text.alias("text"))
     profiles = stored(
         rows.transform(map_texts, _profiles, "id long, key_a long, key_b long, n_shingles long, digest_a long, digest_b long, "
                                    "bands array<long>")
@@ -205,16 +196,32 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     smallest = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = labelled.join(smallest, "component").select(*digest, "component_id")
     return (
-        profiles.select("id", *digest).join(named, digest, "left")
-        .select(F.col("id").alias(id_col), "n_shingles",
+        profiles.select("id", "key_a", "key_b", *digest).join(named, digest, "left")
+        .select("id", "key_a", "key_b", "n_shingles",
                 F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
-        .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
+        .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
+
+
+def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Group documents that are linked, directly or through others, by similar shingle sets.
+
+    Returns per row of ``documents``: the id under its own name,
+    ``n_shingles`` (size of its set), ``component_id`` (smallest id that it
+    reaches, its own included) and ``kept`` (whether that is its own).
+    Null, empty and blank texts have no shingles and are linked with
+    nothing.  Repeated rows each get a row.  A null id never becomes a
+    ``component_id`` unless the group has no other.  An empty table gives
+    an empty result.
+    """
+    return _grouped(documents, id_col, text_col).select(
+        F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
 
 
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with one document of each group, the one with the smallest id.
 
-    Rows without an id always stay; repeated rows of the kept document stay too.
+    Another text under the id of a dropped document stays.  So do repeated
+    rows of the kept document, and groups in which no row has an id.
     """
-    dropped = near_duplicates(documents, id_col, text_col).where("not kept").select(id_col).distinct()
-    return documents.join(dropped, id_col, "left_anti").select(*documents.columns)
+    dropped = _grouped(documents, id_col, text_col).where("not kept").select("key_a", "key_b").distinct()
+    return without_rows(documents, dropped, id_col, text_col)

@@ -32,6 +32,15 @@ def row_key(id_col: Column, text_col: Column) -> list[Column]:
             F.xxhash64(F.lit("b"), text_col, id_col, id_col.isNull()).alias("key_b")]
 
 
+def without_rows(documents: DataFrame, rejected: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``documents`` without the rows whose ``row_key`` is in ``rejected`` (``key_a``, ``key_b``).
+
+    A row stays if another text under the same id is rejected.
+    """
+    rows = documents.select(F.struct("*").alias("row"), *row_key(F.col(id_col), F.col(text_col).cast("string")))
+    return rows.join(rejected, ["key_a", "key_b"], "left_anti").select("row.*")
+
+
 #: Rows that a Python worker receives at a time.  Texts can be long, and several workers share an executor's memory.
 BATCH_ROWS = 1_000
 
