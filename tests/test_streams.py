@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from tidemark.plans import current_state, listing, status, streams
+from tidemark.sources.state import RunStore
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -75,6 +76,25 @@ def test_history_streams_with_restart(spark):
     assert_same_rows(got.collect(), status.status_history_replay(spark, d).collect(), "status stream")
 
 
+def test_stream_applies_each_extract_once(spark, monkeypatch):
+    """Five shuffled files, one per batch, still make one run per extract."""
+    d = data_dir("sf0.001")
+    paths, visible = staged_input("status_extract", files=5, seed=5)
+    reveal(paths, visible)
+    written = []
+    write = RunStore.write
+
+    def counted(self, df, name, partition_by=None):
+        written.append(name.split("-")[:2])
+        write(self, df, name, partition_by)
+
+    monkeypatch.setattr(RunStore, "write", counted)
+    streams.status_history_stream(spark, d, input_path=visible, max_files_per_trigger=1)
+    runs = [k for kind, k in written if kind == "run"]
+    assert len(runs) == len(set(runs)) == 10
+    assert sum(kind == "batch" for kind, _ in written) == 5
+
+
 def test_late_extract_rows_rederive_only_later_runs(spark):
     """Rows that land for the last extract leave the runs before it untouched."""
     import pyarrow.compute as pc

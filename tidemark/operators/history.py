@@ -47,6 +47,7 @@ from tidemark.sources.sinks import append_rows, update_where
 META_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 SEGMENT = "segment"
 LEAD = "_lead"
+SPREAD = "_spread"
 QUARANTINED = "quarantined"
 
 
@@ -144,6 +145,18 @@ def split_open(history: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFr
     return history.where(open_test), history.where(~open_test)
 
 
+def keyless_spread(spec: HistorySpec) -> Column:
+    """0 for versions with a business key, a hash of the version for those without.
+
+    Versions without a key match nothing.  As part of the shuffle key this
+    spreads them over the tasks instead of gathering them in one.
+    """
+    keyless = F.lit(False)
+    for k in spec.key:
+        keyless = keyless | F.col(k).isNull()
+    return F.when(keyless, F.xxhash64("scd_id", "valid_from")).otherwise(F.lit(0))
+
+
 def mark_lead(open_versions: DataFrame, spec: HistorySpec) -> DataFrame:
     """Flag one open version per key as the one a new version replaces.
 
@@ -151,8 +164,8 @@ def mark_lead(open_versions: DataFrame, spec: HistorySpec) -> DataFrame:
     Dirty history can have several; the latest (by ``valid_from``, then
     ``scd_id``) leads, so a change opens one new version, not one per copy.
     """
-    w = Window.partitionBy(*spec.key).orderBy(F.col("valid_from").desc(), F.col("scd_id").desc())
-    return open_versions.withColumn(LEAD, F.row_number().over(w) == 1)
+    w = Window.partitionBy(*spec.key, SPREAD).orderBy(F.col("valid_from").desc(), F.col("scd_id").desc())
+    return open_versions.withColumn(SPREAD, keyless_spread(spec)).withColumn(LEAD, F.row_number().over(w) == 1)
 
 
 def source_side(source: DataFrame, quarantined_keys: DataFrame | None, spec: HistorySpec) -> DataFrame:
@@ -172,12 +185,15 @@ def source_side(source: DataFrame, quarantined_keys: DataFrame | None, spec: His
 
 
 def _join_open(open_versions: DataFrame, src: DataFrame, spec: HistorySpec) -> DataFrame:
+    if SPREAD not in open_versions.columns:
+        open_versions = open_versions.withColumn(SPREAD, keyless_spread(spec))
     h = open_versions.withColumn("_h", F.lit(True)).alias("h")
-    s = src.withColumn("_s", F.lit(True)).alias("s")
-    cond = None
+    # Always 0, but not a constant: Spark would drop a constant from the shuffle key.
+    zero = F.pmod(F.xxhash64(*spec.key), F.lit(1))
+    s = src.withColumn("_s", F.lit(True)).withColumn(SPREAD, zero).alias("s")
+    cond = F.col(f"h.{SPREAD}") == F.col(f"s.{SPREAD}")
     for k in spec.key:
-        c = F.col(f"h.{k}") == F.col(f"s.{k}")
-        cond = c if cond is None else (cond & c)
+        cond = cond & (F.col(f"h.{k}") == F.col(f"s.{k}"))
     return h.join(s, on=cond, how="full_outer")
 
 

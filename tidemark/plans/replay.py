@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.markers import is_open
 from tidemark.operators.cleaning import classify_keys
 from tidemark.operators.history import (
-    LEAD, SEGMENT, HistorySpec, advance_open, initial_load, set_aside,
+    LEAD, SEGMENT, HistorySpec, advance_open, initial_load, keyless_spread, set_aside,
 )
 from tidemark.plans.common import clocks_for, ts_lit
 from tidemark.sources.state import RunStore, files_by, job_fingerprint
@@ -199,7 +199,7 @@ class HistoryReplay:
         # lands in one task.
         stored = stored.dropDuplicates()
         opened = is_open(F.col("valid_to"), self.spec.marker)
-        w = Window.partitionBy(*self.spec.key, opened).orderBy(F.col("valid_from").desc(),
+        w = Window.partitionBy(*self.spec.key, keyless_spread(self.spec), opened).orderBy(F.col("valid_from").desc(),
                                                               F.col("scd_id").desc())
         return stored.select(
             *self.layout,

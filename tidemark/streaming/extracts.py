@@ -66,17 +66,15 @@ class LandedExtract:
             self.store.write(ids.withColumn("batch_id", F.lit(batch_id).cast("bigint")), touched)
         return not landed_before
 
-    def batches_by_extract(self) -> dict[int, tuple[int, ...]]:
-        """Landed batch ids per extract id (a small table: one row per batch and extract)."""
+    def batches_by_extract(self) -> dict[int, str]:
+        """For each extract id, a fingerprint of the batches that carried it.  One row per extract comes back."""
         names = sorted(self.store.committed("extracts-"))
         if not names:
             return {}
-        rows = self.spark.read.parquet(*[self.store.run_path(n) for n in names]).collect()
-        out: dict[int, list[int]] = {}
-        for r in rows:
-            if r.extract_id is not None:
-                out.setdefault(int(r.extract_id), []).append(int(r.batch_id))
-        return {k: tuple(sorted(v)) for k, v in out.items()}
+        touched = self.spark.read.parquet(*[self.store.run_path(n) for n in names])
+        rows = (touched.where("extract_id is not null").groupBy("extract_id")
+                .agg(F.count("*"), F.bit_xor(F.xxhash64("batch_id"))).collect())
+        return {int(r[0]): f"{r[1]}-{r[2]:x}" for r in rows}
 
     # -- current state --------------------------------------------------------------
     def _current_name(self) -> str | None:
@@ -108,20 +106,13 @@ class LandedExtract:
         self.store.write(kept.unionByName(fresh), f"current-{batch_id:09d}")
 
     # -- driving the stream ---------------------------------------------------------
-    def run(self, keep_current: bool = False, max_files_per_trigger: int | None = None,
-            history: tuple[HistorySpec, str, str | None] | None = None) -> None:
-        """Process everything available now, then stop.  Safe to call again after a stop.
-
-        ``history`` = (spec, tables folder, stored history table or None) keeps a
-        Type 2 history current after every micro-batch.
-        """
+    def run(self, keep_current: bool = False, max_files_per_trigger: int | None = None) -> None:
+        """Process everything available now, then stop.  Safe to call again after a stop."""
 
         def each_batch(batch: DataFrame, batch_id: int) -> None:
             landed_now = self._land(batch, batch_id)
             if keep_current and (landed_now or not self.store.is_committed(f"current-{batch_id:09d}")):
                 self._upsert_current(self.store.read(f"batch-{batch_id:09d}"), batch_id)
-            if history is not None:
-                LandedHistoryReplay(self, *history).run()
 
         query = (self.stream(max_files_per_trigger).writeStream
                  .foreachBatch(each_batch)
@@ -142,21 +133,18 @@ class LandedExtract:
 class LandedExtracts:
     """Landed rows of one extract classified once per set of batches that carry them."""
 
-    def __init__(self, landed: LandedExtract, batches: dict[int, tuple[int, ...]]):
+    def __init__(self, landed: LandedExtract, batches: dict[int, str]):
         self.landed = landed
         self.batches = batches
         self.store = RunStore(landed.spark, "landed_classified", landed=landed.store.path)
 
     def _name(self, k: int) -> str:
-        return f"extract-{k:05d}-{job_fingerprint(batches=self.batches.get(k, ()))}"
+        return f"extract-{k:05d}-{job_fingerprint(batches=self.batches.get(k))}"
 
     def table_of(self, k: int) -> DataFrame:
         name = self._name(k)
         if not self.store.is_committed(name):
-            names = [f"batch-{b:09d}" for b in self.batches.get(k, ())]
-            schema = schema_of(self.landed.source.table)
-            rows = self.landed.spark.read.schema(schema).parquet(
-                *[self.landed.store.run_path(n) for n in names]).where(F.col("extract_id") == k)
+            rows = self.landed.landed().where(F.col("extract_id") == k)
             classified = classify_keys(rows, ["extract_id"], list(self.landed.source.key),
                                        list(self.landed.source.payload))
             self.store.write(classified, name)
