@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,4 +56,9 @@ def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
     current = int(spark.conf.get(setting))
     if not 0 < current <= BATCH_ROWS:
         spark.conf.set(setting, BATCH_ROWS)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()  # a worker outlives its task
+
+    return rows.mapInArrow(run, schema)
