@@ -5,11 +5,13 @@ import os
 import tempfile
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import dimension, listing
 from tidemark.plans.dimension import DimensionReplay
 from tidemark.plans.replay import HistoryReplay
+from tidemark.sources.state import RunStore
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -22,6 +24,20 @@ def marker_times(store, names):
     return {n: os.stat(local_path(f"{store.run_path(n)}/_SUCCESS")).st_mtime_ns for n in names}
 
 
+def test_interrupted_output_is_left_alone(spark):
+    store = RunStore(spark, "interrupted", root=tempfile.mkdtemp(prefix="interrupted-"))
+    left = f"{store.path}/data/run-1/attempt-1/_temporary/0"
+    os.makedirs(left)
+    assert not store.is_committed("run-1") and store.committed("run-") == set()
+    with pytest.raises(FileNotFoundError):
+        store.read("run-1")
+    store.write(spark.range(3), "run-1")
+    again = RunStore(spark, "interrupted", root=store.path.split("/tidemark/")[0])
+    assert again.committed("run-") == {"run-1"}
+    assert again.read("run-1").count() == 3
+    assert os.path.isdir(left)
+
+
 def test_history_and_dimension_resume(spark):
     d = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="resume-")

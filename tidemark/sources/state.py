@@ -3,9 +3,10 @@
 A job that applies runs 1..K writes the output of every run to its own
 folder.  A run counts as done only once Spark's job commit has marked its
 folder, so a job that stops part-way resumes after the last committed run
-and never applies a run twice.  Output folders of uncommitted runs are
-simply rewritten.  Writing each run also cuts the
-lineage, so a ten-run job never builds a ten-deep plan.
+and never applies a run twice.  Every attempt to write an output has a
+folder of its own, so what an interrupted one left is ignored and never
+overwritten.  Writing each run also cuts the lineage, so a ten-run job never
+builds a ten-deep plan.
 
 The state lives under the shared folder that the cluster names in
 ``spark.checkpoint.dir``.  Only a local-mode session without that setting
@@ -46,7 +47,7 @@ def state_root(spark: SparkSession) -> str:
 
 
 #: Raise this when stored run outputs change their meaning; state of another version is not read.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def job_fingerprint(**parts) -> str:
@@ -82,9 +83,22 @@ class RunStore:
         self.spark = spark
         base = (root or state_root(spark)).rstrip("/")
         self.path = f"{base}/tidemark/{job}/{job_fingerprint(job=job, **identity)}"
+        self._committed: dict[str, str] = {}
+
+    def _find(self, name: str) -> tuple[str | None, str]:
+        """The committed attempt to write ``name``, if there is one, and the first folder not taken."""
+        attempt = 1
+        while self._exists(path := f"{self.path}/data/{name}/attempt-{attempt}"):
+            if self._exists(f"{path}/_SUCCESS"):
+                return path, path
+            attempt += 1
+        return None, path
 
     def run_path(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+        """Folder of a committed output."""
+        if not self.is_committed(name):
+            raise FileNotFoundError(f"{self.path}/data/{name} holds no committed output")
+        return self._committed[name]
 
     def _exists(self, path: str) -> bool:
         try:
@@ -94,12 +108,16 @@ class RunStore:
             return False
 
     def is_committed(self, name: str) -> bool:
-        return self._exists(f"{self.run_path(name)}/_SUCCESS")
+        if name not in self._committed:
+            found, _ = self._find(name)
+            if found:
+                self._committed[name] = found
+        return name in self._committed
 
     def committed(self, prefix: str = "") -> set[str]:
         """Names of the committed outputs starting with ``prefix``."""
         try:
-            files = self.spark.read.text(f"{self.path}/data/{prefix}*").inputFiles()
+            files = self.spark.read.text(f"{self.path}/data/{prefix}*/attempt-*").inputFiles()
         except AnalysisException:
             return set()
         names = set()
@@ -109,14 +127,15 @@ class RunStore:
         return {n for n in names if n.startswith(prefix) and self.is_committed(n)}
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Write an output; Spark's job commit marks it committed.  Rewrites an earlier attempt."""
-        writer = df.write.mode("overwrite")
+        """Write an output; Spark's job commit marks it committed."""
+        _, path = self._find(name)
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.run_path(name))
+        writer.parquet(path)
         if not self.is_committed(name):
             raise RuntimeError(
-                f"{self.run_path(name)} has no _SUCCESS marker; keep "
+                f"{path} has no _SUCCESS marker; keep "
                 "mapreduce.fileoutputcommitter.marksuccessfuljobs enabled")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ Rows of an extract may arrive in any order and in any micro-batch, even
 after rows of the next extract.  Each micro-batch is first *landed*: written
 to a folder named by its batch id and then committed.  Spark's streaming
 checkpoint replays an unfinished batch with the same id and the same rows,
-so a retried batch overwrites its own folder and nothing is landed twice.
+so a retried batch takes the place of the attempt that failed and nothing is
+landed twice.
 
 On top of the landed rows:
 
