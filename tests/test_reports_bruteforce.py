@@ -119,3 +119,27 @@ def test_heavy_sellers_hold_their_share(spark):
         counts[r.seller_id] = counts.get(r.seller_id, 0) + 1
     expected = {s: n / len(rows) for s, n in counts.items() if n / len(rows) >= 0.01}
     assert {r.seller_id: r.share for r in listing.heavy_sellers_approx(spark, d).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pieces_of_the_first_run(spark, folder):
+    """Changed pairs, missing keys and the whole run agree with the rules applied to one listing at a time."""
+    d = data_dir(folder)
+    clean, quarantined = bf.classify(d, "listing_extract", "list_id", bf.LISTING_SOURCE[1:])[1]
+    history = stored(folder)
+    opened = [r for r in history if r["valid_to"] is None]
+
+    pairs = [(r["list_id"], r["scd_id"], r["seller_id"], s["seller_id"], r["event_id"], s["event_id"])
+             for r in opened if (s := clean.get(r["list_id"]))
+             and (r["seller_id"], r["event_id"]) != (s["seller_id"], s["event_id"])]
+    assert pairs
+    assert_same_rows(listing.listing_changed_pairs(spark, d).collect(), pairs, "changed pairs")
+
+    missing = [r["scd_id"] for r in opened if r["list_id"] not in clean and r["list_id"] not in quarantined]
+    got = listing.listing_missing_keys(spark, d).select("scd_id").collect()
+    assert_same_rows(got, [(i,) for i in missing], "missing keys")
+
+    after = bf.run(history, clean, quarantined, bf.clocks(d, "listing_history")[1], "list_id",
+                   ("seller_id", "event_id"), version_key="listing_key", type1=["total_price"])
+    got = listing.listing_history_run(spark, d).select(*bf.LISTING_HISTORY).collect()
+    assert_same_rows(got, [tuple(r[c] for c in bf.LISTING_HISTORY) for r in after], "first run")
