@@ -1,5 +1,7 @@
 """Multi-run history and dimension jobs against the plain-Python statement of their rules."""
 
+from collections import Counter
+
 import pytest
 
 from tidemark.plans import dimension, listing, status
@@ -46,6 +48,16 @@ def test_dimension_replay(spark, folder):
     assert_same_rows(actual, expected, "dimension replay")
 
 
+def test_dimension_replay_beside_repeated_keys(spark):
+    """Versions with a key of their own are not affected by others that share one."""
+    d = data_dir("odd")
+    actual = dimension.listing_dimension_replay(spark, d).collect()
+    times = Counter(r.listing_key for r in actual)
+    assert max(times.values()) > 1
+    expected = [r for r in bf.dimension_replay(d) if times[r[0]] == 1]
+    assert_same_rows([r for r in actual if times[r.listing_key] == 1], expected, "unrepeated keys")
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_dimension_has_one_row_per_history_row(spark, folder):
     """Also when history rows share a version key, and after every refresh."""
