@@ -122,6 +122,13 @@ def test_spread_lines_go_except_for_the_first(spark):
     assert left == expected | {13: None, 14: "", 16: "plain\n"}  # 15 was nothing but boilerplate
 
 
+def test_long_passages_go_from_the_second_site_on(spark):
+    long, one_site, short = (" ".join(words(n, n)) for n in (51, 52, 50))
+    texts = [f"a\n{long}\n{short}", f"b\n{one_site}", f"c\n  {long}\n{short}", f"d\n{one_site}", f"e\n{long}"]
+    left = line_spread.without_spread_lines(table(spark, texts, ["s1", "s1", "s2", "s1", None])).collect()
+    assert {r.doc_id: r.text for r in left} == {1: texts[0], 2: texts[1], 3: f"c\n{short}", 4: texts[3], 5: "e"}
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     chances = random.Random(4)
     letters = "abcdefghijklmnopqrstuvwxyzABC 'éßñÉΣσ汉字🙂\t\n\u0085 İ0123!?.-—́"

@@ -3,8 +3,10 @@
 Each distinct line keeps a HyperLogLog sketch of the sites it occurs on;
 sketches merge in the aggregation, before and after the shuffle.  The
 estimate decides for lines clearly above or below the limit.  Lines near it
-get an exact distinct count.  A line over the limit stays where it occurs
-first and goes everywhere else, so its content is never lost.
+get an exact distinct count.  Short lines recur by chance, so they must be on
+many sites; a long passage on two sites is a copy.  A line over the limit
+stays where it occurs first and goes everywhere else, so its content is never
+lost.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.store import row_key, stored
 
 MIN_SITES = 10
+#: A line of more than ``LONG_WORDS`` words counts as a copied passage from ``MIN_SITES_LONG`` sites on.
+LONG_WORDS, MIN_SITES_LONG = 50, 2
 #: Sketches have 2**12 registers, a standard error of 1.6 %; within five of these a line counts as near.
 SKETCH_LOG2, NEAR = 12, 0.08
 
@@ -24,49 +28,58 @@ def _lines(text: Column) -> Column:
 
 
 def _occurrences(documents: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """One row per line that is not blank: its two hashes, its site, and its document and place."""
+    """One row per line that is not blank: its two hashes and whether it is long, its site, and its document and place."""
     text = F.col(text_col)
     return (
         documents.select(F.col(id_col).alias("doc"), F.col(site_col).cast("string").alias("site"),
                          *row_key(F.col(id_col), text), F.posexplode(_lines(text)).alias("place", "line"))
         .withColumn("line", F.trim("line")).where("line != ''")
         .select("doc", "site", "key_a", "key_b", "place",
+                (F.regexp_count("line", F.lit(r"\S+")) > LONG_WORDS).alias("long"),
                 F.xxhash64("line").alias("line_a"), F.xxhash64(F.lit("line"), "line").alias("line_b")))
 
 
 def spread_lines(documents: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
-                 site_col: str = "source") -> DataFrame:
+                 site_col: str = "source", min_sites_long: int = MIN_SITES_LONG) -> DataFrame:
     """Lines on ``min_sites`` distinct sites or more: hashes, ``n_sites`` and ``first`` occurrence.
 
+    For lines of more than ``LONG_WORDS`` words the limit is ``min_sites_long``.
     ``n_sites`` is exact near the limit and an estimate beyond it.  A null
     site is not counted.
     """
     line = ["line_a", "line_b"]
     found = _occurrences(documents, id_col, text_col, site_col)
+    limit = F.when(F.col("long"), min_sites_long).otherwise(min_sites)
+    # Most long lines are on one site; the least and the greatest site tell so without a count.
+    several = F.coalesce(F.col("least_site") < F.col("greatest_site"), F.lit(False))
     sketched = stored(
         found.groupBy(*line).agg(
             F.hll_sketch_agg("site", F.lit(SKETCH_LOG2)).alias("sketch"),
-            F.min(F.struct("doc", "key_a", "key_b", "place")).alias("first"))
-        .select(*line, F.hll_sketch_estimate("sketch").alias("n_sites"), "first")
-        .where(F.col("n_sites") >= min_sites * (1 - NEAR) - 1), "spread")
-    near = F.col("n_sites") <= min_sites * (1 + NEAR) + 1
+            F.min(F.struct("doc", "key_a", "key_b", "place")).alias("first"),
+            F.max("long").alias("long"), F.min("site").alias("least_site"), F.max("site").alias("greatest_site"))
+        .where(several | (limit < 2))
+        .select(*line, F.hll_sketch_estimate("sketch").alias("n_sites"), "first", limit.alias("limit"))
+        .where(F.col("n_sites") >= F.col("limit") * (1 - NEAR) - 1), "spread")
+    near = F.col("n_sites") <= F.col("limit") * (1 + NEAR) + 1
     counted = (
         found.select("site", *line).join(sketched.where(near).select(*line), line, "left_semi")
-        .distinct().groupBy(*line).agg(F.count("site").alias("n_sites")).where(F.col("n_sites") >= min_sites)
-        .join(sketched.select(*line, "first"), line).select(*line, "n_sites", "first"))
-    return sketched.where(~near).union(counted)
+        .distinct().groupBy(*line).agg(F.count("site").alias("n_sites"))
+        .join(sketched.select(*line, "first", "limit"), line).where(F.col("n_sites") >= F.col("limit"))
+        .select(*line, "n_sites", "first"))
+    return sketched.where(~near).drop("limit").union(counted)
 
 
 def without_spread_lines(documents: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id",
-                         text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """``documents`` with boilerplate lines cut out of ``text_col``.
+                         text_col: str = "text", site_col: str = "source",
+                         min_sites_long: int = MIN_SITES_LONG) -> DataFrame:
+    """``documents`` with boilerplate lines and copied passages cut out of ``text_col``.
 
     Lines compare without surrounding blanks; blank lines always stay.  A
     document that consists of boilerplate only goes altogether.  All other
     rows stay, with null and empty texts as they are, and so do all columns.
     Copies of one row are treated alike, so a first occurrence stays in each.
     """
-    boilerplate = stored(spread_lines(documents, min_sites, id_col, text_col, site_col), "boilerplate")
+    boilerplate = stored(spread_lines(documents, min_sites, id_col, text_col, site_col, min_sites_long), "boilerplate")
     cut = (
         _occurrences(documents, id_col, text_col, site_col).join(boilerplate, ["line_a", "line_b"])
         .where(~F.struct("key_a", "key_b", "place").eqNullSafe(F.struct("first.key_a", "first.key_b", "first.place")))
