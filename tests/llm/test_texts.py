@@ -182,6 +182,49 @@ def test_licenses(spark, text, expected):
     assert licenses.find_licenses(table(spark, [text])).first().licenses == expected
 
 
+GNU = ("This program is free software{0} you can redistribute it and/or modify\nit under the terms of the GNU {1} as published "
+       "by\nthe Free Software Foundation{2} either version {3} of the License, or\n(at your option) any later version.\n\n"
+       "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied "
+       "warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU {1} for more details.\n")
+BSD = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+       "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n"
+       "   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above "
+       "copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other "
+       "materials provided with the distribution.\n\n{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "
+       "\"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.\n")
+NOTICES = {
+    "GPL-2.0-or-later": GNU.format(";", "General Public License", ";", "2"),
+    "GPL-3.0-or-later": GNU.format(":", "General Public License", ",", "3"),
+    "LGPL-2.0-or-later": GNU.format(";", "Library General Public License", ";", "2"),
+    "LGPL-2.1-or-later": GNU.format(";", "Lesser General Public License", ";", "2.1"),
+    "LGPL-3.0-or-later": GNU.format(":", "Lesser General Public License", ",", "3"),
+    "AGPL-3.0-or-later": GNU.format(":", "Affero General Public License", ",", "3"),
+    "GPL-2.0-only": "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+                    "Public License version 2 as\npublished by the Free Software Foundation.\n",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+           "documentation files (the \"Software\"), to deal\nin the Software without restriction, subject to the following "
+           "conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial "
+           "portions of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED. "
+           "IN NO EVENT SHALL THE\nAUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER\nLIABILITY.\n",
+    "BSD-2-Clause": BSD.format(""),
+    "BSD-3-Clause": BSD.format("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to "
+                               "endorse or promote products derived from\n   this software without specific prior written "
+                               "permission.\n\n"),
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance "
+                  "with the License.\n",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+               "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.\n",
+}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_standard_notices_plain_and_in_comments(spark, mark):
+    texts = [re.sub("^", mark, notice, flags=re.M) for notice in NOTICES.values()]
+    found = licenses.find_licenses(table(spark, [*texts, texts[0] * 2])).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [[name] for name in [*NOTICES, next(iter(NOTICES))]]
+    assert not any(r.unmatched for r in found)
+
+
 def test_empty_tables(spark):
     empty, bench = table(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicates(empty).count() == 0

@@ -1,7 +1,8 @@
 """Licences that texts state, recognised sentence by sentence.
 
-Every sentence is normalised and mapped to the identifier of a known licence
-sentence.  The identifiers of a text, in order, are matched against ordered
+Every sentence is normalised and mapped to the identifiers of the known
+licence sentences that it contains; in a comment block several may run
+together.  The identifiers of a text, in order, are matched against ordered
 rules: a licence is a sequence of sentences, and longer sequences come before
 those they contain.
 """
@@ -11,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known licence sentences: identifier, and what a normalised sentence contains.
+
+
+def _version(name: str, number: str, later: bool = False) -> str:
+    """How notices put a version of the GNU licence ``name``, alone or with all later ones."""
+    only = f"{name}( as published by the free software foundation)?( either)? (version |v){number}( of the license)?"
+    return f"{only} or (at your option )?(any )?later" if later else only
+
+
+#: Known licence sentences: identifier, and what a normalised sentence contains.  Where several fit at one place, the
+#: first counts.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "notice-kept": "above copyright notice and this permission notice shall be included in all copies",
@@ -23,16 +33,19 @@ SENTENCES = {
     "binary-notice": "redistributions in binary form must reproduce the above copyright notice",
     "no-endorsement": "may be used to endorse or promote products derived from this software",
     "bsd-no-warranty": "this software is provided by the copyright holders and contributors as is",
-    "gpl-2-or-later": "general public license( as published by the free software foundation)? "
-                      "(either )?version 2( of the license)? or (at your option )?any later version",
-    "gpl-3-or-later": "general public license( as published by the free software foundation)? "
-                      "(either )?version 3( of the license)? or (at your option )?any later version",
-    "lgpl-2-1-named": "lesser general public license version 2 1",
-    "lgpl-3-named": "lesser general public license version 3",
-    "agpl-3-named": "affero general public license version 3",
-    "gpl-2-named": "general public license version 2",
-    "gpl-3-named": "general public license version 3",
-    "apache-2-named": "licensed under the apache license version 2 0",
+    "lgpl-2-or-later": _version("(library|lesser) general public license", "2( 0)?", later=True),
+    "lgpl-2-1-or-later": _version("lesser general public license", "2 1", later=True),
+    "lgpl-3-or-later": _version("lesser general public license", "3( 0)?", later=True),
+    "agpl-3-or-later": _version("affero general public license", "3( 0)?", later=True),
+    "gpl-2-or-later": _version("general public license", "2( 0)?", later=True),
+    "gpl-3-or-later": _version("general public license", "3( 0)?", later=True),
+    "lgpl-2-1-named": _version("lesser general public license", "2 1"),
+    "lgpl-2-named": _version("(library|lesser) general public license", "2"),
+    "lgpl-3-named": _version("lesser general public license", "3"),
+    "agpl-3-named": _version("affero general public license", "3"),
+    "gpl-2-named": _version("general public license", "2"),
+    "gpl-3-named": _version("general public license", "3"),
+    "apache-2-named": "(licensed|licenses this file to you) under the apache license version 2 0",
     "mpl-2-named": "subject to the terms of the mozilla public license v(ersion)? ?2 0",
     "mit-named": "(licensed|released|distributed|available) under the (terms of the )?mit license",
     "bsd-named": "(licensed|released|distributed|available) under the (terms of the )?bsd license",
@@ -49,9 +62,14 @@ RULES = [
     ("mit-grant notice-kept mit-no-warranty mit-no-liability", "MIT"),
     ("mit-grant notice-kept mit-no-warranty", "MIT"),
     ("isc-grant", "ISC"),
+    ("lgpl-2-or-later", "LGPL-2.0-or-later"),
+    ("lgpl-2-1-or-later", "LGPL-2.1-or-later"),
+    ("lgpl-3-or-later", "LGPL-3.0-or-later"),
+    ("agpl-3-or-later", "AGPL-3.0-or-later"),
     ("gpl-2-or-later", "GPL-2.0-or-later"),
     ("gpl-3-or-later", "GPL-3.0-or-later"),
     ("lgpl-2-1-named", "LGPL-2.1-only"),
+    ("lgpl-2-named", "LGPL-2.0-only"),
     ("lgpl-3-named", "LGPL-3.0-only"),
     ("agpl-3-named", "AGPL-3.0-only"),
     ("gpl-2-named", "GPL-2.0-only"),
@@ -70,20 +88,23 @@ RULES = [
 _TOPIC = "(?i)licen[sc]e|permi|redistribut|warrant|liable|endorse|software|creative commons|cc0|cc[ -]by"
 
 
-def _sentence_id(sentence: Column) -> Column:
+def _sentence_ids(sentence: Column) -> Column:
+    """Identifiers of all known sentences in ``sentence``, in order of position."""
     normal = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
-    return F.coalesce(*[F.when(F.rlike(normal, F.lit(pattern)), F.lit(name)) for name, pattern in SENTENCES.items()])
+    found = F.regexp_extract_all(normal, F.lit("|".join(f"(?:{p})" for p in SENTENCES.values())), F.lit(0))
+    return F.transform(found, lambda part: F.coalesce(
+        *[F.when(F.rlike(part, F.lit(f"^(?:{pattern})$")), F.lit(name)) for name, pattern in SENTENCES.items()]))
 
 
 def _applied(sequence: Column) -> Column:
-    """Rules applied in order to a text like ``|a|b|``; each takes the sentences it matches out."""
-    rules = F.array(*[F.struct(F.lit(f"|{ids.replace(' ', '|')}|").alias("ids"), F.lit(name).alias("name"))
+    """Rules applied in order to a text like ``|a||b|``; each takes the sentences it matches out."""
+    rules = F.array(*[F.struct(F.lit(f"|{ids.replace(' ', '||')}|").alias("ids"), F.lit(name).alias("name"))
                       for ids, name in RULES])
 
     def step(state: Column, rule: Column) -> Column:
         fits = F.contains(state["rest"], rule["ids"])
         return F.struct(
-            F.when(fits, F.replace(state["rest"], rule["ids"], F.lit("||"))).otherwise(state["rest"]).alias("rest"),
+            F.when(fits, F.replace(state["rest"], rule["ids"], F.lit("|"))).otherwise(state["rest"]).alias("rest"),
             F.when(fits, F.array_append(state["licenses"], rule["name"])).otherwise(state["licenses"]).alias("licenses"))
 
     return F.aggregate(rules, F.struct(sequence.alias("rest"), F.array().cast("array<string>").alias("licenses")), step)
@@ -98,10 +119,10 @@ def find_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     changed licence text).  Null and empty texts state none.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    parts = F.filter(F.split(text, r"[.!?;]+(?=\s|$)|\n\s*\n", -1), lambda s: F.rlike(s, F.lit(_TOPIC)))
-    found = documents.select(F.col(id_col), F.array_compact(F.transform(parts, _sentence_id)).alias("sentences"))
-    # Doubled bars keep a sentence apart from its neighbour when the one between them is taken out.
-    state = _applied(F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|")))
+    parts = F.filter(F.split(text, r"(?<!\b[vV])[.!?]+(?=\s|$)|\n\s*\n", -1), lambda s: F.rlike(s, F.lit(_TOPIC)))
+    found = documents.select(F.col(id_col), F.flatten(F.transform(parts, _sentence_ids)).alias("sentences"))
+    # The bar left for a sentence that is taken out keeps its neighbours apart.
+    state = _applied(F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|")))
     return found.withColumn("state", state).select(
         id_col, "sentences", F.array_distinct("state.licenses").alias("licenses"),
         F.filter(F.split("state.rest", r"\|"), lambda s: s != "").alias("unmatched"))
