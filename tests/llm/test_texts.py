@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import bpe, decontamination, language, licenses, line_spread, near_duplicates, secret_ledger
 from tidemark.llm.jobs import tokenizer_file
 from tidemark.llm.store import new_path
@@ -60,6 +61,16 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert {r.doc_id for r in left.collect()} == {g + 1 for g in group}
 
 
+def test_near_dedup_stage_links_from_four_fifths_on(spark):
+    base = words(104, 3)  # 100 shingles, of which changing the last k words changes k
+    texts = [" ".join(base), " ".join(base[:-11] + words(11, 4)), " ".join(base[:-12] + words(12, 5))]
+    a, b, c = map(shingles, texts)
+    assert [round(len(a & x) / len(a | x), 3) for x in (b, c)] == [0.802, 0.786]
+    documents = table(spark, texts)
+    assert {r.doc_id for r in corpus_pipeline.near_dedup(spark, documents, "").collect()} == {1, 3}
+    assert near_duplicates.without_near_duplicates(documents).count() == 3
+
+
 def test_near_duplicates_of_repeated_and_null_ids(spark):
     rows = [(5, "a b c d e f g"), (5, "a b c d e f g"), (None, "a b c d e f g"), (7, "other words"), (None, None)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

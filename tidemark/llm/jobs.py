@@ -111,8 +111,8 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Groups of near-duplicate documents."""
-    return near_duplicates.near_duplicates(read_table(spark, tables, "documents"))
+    """Groups of near-duplicate documents, linked from a similarity of 0.85 on."""
+    return near_duplicates.near_duplicates(read_table(spark, tables, "documents"), percent=85)
 
 
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,6 +15,7 @@ they find, not the links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from tidemark.llm.store import map_texts, row_key, stored, without_rows
 from tidemark.llm.words import NOT_SPACE, as_bytes, gram_hashes, mix, word_chunks
 
 SHINGLE_WORDS = 5
+#: Least Jaccard similarity of linked documents, in percent, unless the caller names another.
 SIMILARITY_PERCENT = 85
-#: A pair at the similarity 0.85 escapes all 24 bands of 4 coordinates with probability 2e-8.
+#: A pair at the similarity 0.85 escapes all 24 bands of 4 coordinates with probability 2e-8, one at 0.8 with 3e-6.
 BANDS, BAND_ROWS = 24, 4
 #: Most shingles and documents of one block; a task compares two blocks at a time.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1_000
@@ -128,7 +130,7 @@ def _forest(links: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((int(i), start) for i in np.flatnonzero(reached) if i != start)
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirmed(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found_a, found_b = [], []
         for k in range(batch.num_rows):
@@ -139,14 +141,14 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [values[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             sizes = np.array([len(s) for s in sets])
             both = intersection_sizes(sets).astype(np.int64)
-            links = 100 * both >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - both)
+            links = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
             for i, j in _forest(links):
                 found_a.append(rows[i])
                 found_b.append(rows[j])
         yield pa.RecordBatch.from_arrays([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())], ["a", "b"])
 
 
-def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) between nodes, enough of them to connect what is connected.
 
     Only the texts that share a band with another are read again for their full sets.
@@ -175,10 +177,10 @@ def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame) -> DataFrame
         members.join(sets, "row")
         .groupBy("band", "i", "j").agg(F.collect_list(F.struct("row", "shingles")).alias("members"))
         .select("members"))
-    return compared.transform(map_texts, _confirmed, "a long, b long")
+    return compared.transform(map_texts, partial(_confirmed, percent), "a long, b long")
 
 
-def _grouped(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """Per row of ``documents``: ``id``, its two row keys, ``n_shingles``, ``component_id`` and ``kept``."""
     text = F.col(text_col).cast("string")
     rows = documents.select(F.col(id_col).cast("long").alias("id"), *row_key(F.col(id_col), text), text.alias("text"))
@@ -190,7 +192,7 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     classes = stored(
         profiles.where("n_shingles > 0").groupBy(*digest)
         .agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "classes")
-    components = connected_components(_links(rows, profiles, classes.select("row")))
+    components = connected_components(_links(rows, profiles, classes.select("row"), percent))
     labelled = classes.join(components, classes["row"] == components["node"], "left").select(
         *digest, "least_id", F.coalesce("component", "row").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
@@ -202,9 +204,12 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
+    Sets are similar from a Jaccard similarity of ``percent`` on.  Far below
+    80, more and more similar pairs share no band and are missed.
     Returns per row of ``documents``: the id under its own name,
     ``n_shingles`` (size of its set), ``component_id`` (smallest id that it
     reaches, its own included) and ``kept`` (whether that is its own).
@@ -213,15 +218,16 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     ``component_id`` unless the group has no other.  An empty table gives
     an empty result.
     """
-    return _grouped(documents, id_col, text_col).select(
+    return _grouped(documents, id_col, text_col, percent).select(
         F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
 
 
-def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``documents`` with one document of each group, the one with the smallest id.
 
     Another text under the id of a dropped document stays.  So do repeated
     rows of the kept document, and groups in which no row has an id.
     """
-    dropped = _grouped(documents, id_col, text_col).where("not kept").select("key_a", "key_b").distinct()
+    dropped = _grouped(documents, id_col, text_col, percent).where("not kept").select("key_a", "key_b").distinct()
     return without_rows(documents, dropped, id_col, text_col)
