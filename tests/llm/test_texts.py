@@ -77,6 +77,17 @@ def test_near_duplicates_of_repeated_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 5), (5, 5), (5, 5), (7, 7)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, close = " ".join(words(60, 1)), " ".join(words(60, 1)[:-1] + ["end"])
+    rows = [(5, same), (5, same), (5, close), (6, same), (None, "no id here"), (None, "no id here"), (None, "NO id here"),
+            (7, None), (7, None), (8, "alone")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in near_duplicates.without_near_duplicates(documents).collect()]
+    assert sorted(r[0] or 0 for r in left) == [0, 5, 7, 7, 8]
+    assert set(left) <= set(rows)
+    assert near_duplicates.near_duplicates(documents).where("kept").count() == len(left)
+
+
 def test_stages_judge_each_text_under_a_repeated_or_null_id(spark):
     quoted = " ".join(words(30, 1))
     rows = [(1, "first text of five words"), (5, "first text of five words"), (5, "another one"), (5, quoted), (5, None),

@@ -181,7 +181,10 @@ def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame, percent: int
 
 
 def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
-    """Per row of ``documents``: ``id``, its two row keys, ``n_shingles``, ``component_id`` and ``kept``."""
+    """Per row of ``documents``: ``id``, its two row keys, ``n_shingles``, ``component_id`` and ``kept``.
+
+    One row of a group is kept: the first by id, null ids last, then by row key and generated row number.
+    """
     text = F.col(text_col).cast("string")
     rows = documents.select(F.col(id_col).cast("long").alias("id"), *row_key(F.col(id_col), text), text.alias("text"))
     profiles = stored(
@@ -191,17 +194,19 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = stored(
         profiles.where("n_shingles > 0").groupBy(*digest)
-        .agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "classes")
+        .agg(F.min("row").alias("row"), F.min(F.struct(F.isnull("id").alias("no_id"), "id", "key_a", "key_b", "row"))
+             .alias("first")), "classes")
     components = connected_components(_links(rows, profiles, classes.select("row"), percent))
     labelled = classes.join(components, classes["row"] == components["node"], "left").select(
-        *digest, "least_id", F.coalesce("component", "row").alias("component"))
-    smallest = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = labelled.join(smallest, "component").select(*digest, "component_id")
+        *digest, "first", F.coalesce("component", "row").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("least"))
+    named = labelled.join(smallest, "component").select(
+        *digest, F.col("least.id").alias("component_id"), F.col("least.row").alias("kept_row"))
     return (
-        profiles.select("id", "key_a", "key_b", *digest).join(named, digest, "left")
+        profiles.select("id", "key_a", "key_b", "row", *digest).join(named, digest, "left")
         .select("id", "key_a", "key_b", "n_shingles",
-                F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
-        .withColumn("kept", F.col("id").eqNullSafe(F.col("component_id"))))
+                F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
+                ((F.col("n_shingles") == 0) | (F.col("row") == F.col("kept_row"))).alias("kept")))
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -212,7 +217,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     80, more and more similar pairs share no band and are missed.
     Returns per row of ``documents``: the id under its own name,
     ``n_shingles`` (size of its set), ``component_id`` (smallest id that it
-    reaches, its own included) and ``kept`` (whether that is its own).
+    reaches, its own included) and ``kept`` (true for one row of each group,
+    which has that id).
     Null, empty and blank texts have no shingles and are linked with
     nothing.  Repeated rows each get a row.  A null id never becomes a
     ``component_id`` unless the group has no other.  An empty table gives
@@ -224,10 +230,20 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``documents`` with one document of each group, the one with the smallest id.
+    """``documents`` with one row of each group, one with the smallest id.
 
-    Another text under the id of a dropped document stays.  So do repeated
-    rows of the kept document, and groups in which no row has an id.
+    Another text under the id of a dropped document stays, and so do all
+    rows without shingles.
     """
-    dropped = _grouped(documents, id_col, text_col, percent).where("not kept").select("key_a", "key_b").distinct()
-    return without_rows(documents, dropped, id_col, text_col)
+    keys = ["key_a", "key_b"]
+    rejected = stored(
+        _grouped(documents, id_col, text_col, percent).groupBy(*keys)
+        .agg(F.max("kept").alias("once"), F.min("kept").alias("each")).where("not each").drop("each"), "rejected")
+    left = without_rows(documents, rejected.select(*keys), id_col, text_col)
+    repeated = rejected.where("once").select(*keys)
+    if repeated.isEmpty():
+        return left
+    # Copies of a kept row share its key, so all of them were rejected and one is put back.
+    rows = documents.select(F.struct("*").alias("row"), *row_key(F.col(id_col), F.col(text_col).cast("string")))
+    once = rows.join(repeated, keys, "left_semi").dropDuplicates(keys).select("row.*")
+    return left.union(once)
