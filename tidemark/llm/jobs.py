@@ -5,6 +5,7 @@ Each job takes the session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,10 @@ from tidemark.llm import (
     line_spread,
     near_duplicates,
     quality,
+    resampling,
     secret_ledger,
+    toxicity,
+    vector_codes,
     vector_search,
 )
 from tidemark.llm.store import new_path
@@ -26,6 +30,8 @@ from tidemark.sources.tables import read_table
 
 #: A document passes the quality filter from this score on.
 GOOD_QUALITY = 0.3
+#: A document counts as toxic from this score on.
+TOXIC = 0.5
 #: Curated url rules.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -118,3 +124,33 @@ def document_groups(spark: SparkSession, tables: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """Licences that the documents state."""
     return licenses.find_licenses(read_table(spark, tables, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out fifth."""
+    documents = read_table(spark, tables, "documents")
+    held_out = _fold("doc_id", 5, 0)
+    labels = (
+        read_table(spark, tables, "labels").where(~held_out).where("toxic in (0, 1)")
+        .groupBy("doc_id").agg(F.max("toxic").alias("label"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.SAMPLE_ROWS))
+    detector = toxicity.learn_toxicity(documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    return toxicity.score_toxicity(documents, detector).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"),
+        F.size("offending").cast("long").alias("n_offending"))
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which quarter of the documents is drawn to resemble the benchmark, and in which order."""
+    drawn = resampling.resample(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_code_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable vector as eight one-byte codes, with its error and that of its label."""
+    codes, books = vector_codes.compress(read_table(spark, tables, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_error(codes).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))

@@ -77,20 +77,34 @@ def word_chunks(texts: list[bytes | None], is_word: np.ndarray) -> Iterator[Word
         first = last
 
 
-def _hash_words(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class WordSpans(NamedTuple):
+    """Words in the joined bytes of several texts, each text followed by a line feed."""
+
+    data: np.ndarray    # lower-cased bytes
+    starts: np.ndarray  # byte positions per word
+    ends: np.ndarray
+    sums: np.ndarray    # running sums that give the hash of any span
+
+    def hashes(self, ends: np.ndarray, salt: int = 0) -> np.ndarray:
+        """Hash of the bytes from each word's start to ``ends``."""
+        raw = (self.sums[ends] - self.sums[self.starts]) * powers(_INVERSE, len(self.data))[self.starts]
+        return mix(raw + (ends - self.starts + (salt << 32)).astype(np.uint64))
+
+
+def word_spans(texts: list[bytes], is_word: np.ndarray) -> WordSpans:
     joined = b"\n".join([*texts, b""]).translate(_LOWER)  # a separator ends every text
     data = np.frombuffer(joined, np.uint8)
     inside = is_word[data].view(np.int8)
     edges = np.flatnonzero(np.diff(inside, prepend=np.int8(0)))
-    starts, ends = edges[::2], edges[1::2]
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    offsets = np.concatenate([[0], np.searchsorted(starts, text_ends)])
-    if not len(starts):
-        return np.zeros(0, np.uint64), offsets
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers(_MULTIPLIER, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * powers(_INVERSE, len(data))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), offsets
+    return WordSpans(data, edges[::2], edges[1::2], sums)
+
+
+def _hash_words(texts: list[bytes], is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    spans = word_spans(texts, is_word)
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    return spans.hashes(spans.ends), np.concatenate([[0], np.searchsorted(spans.starts, text_ends)])
 
 
 def text_of_word(offsets: np.ndarray) -> np.ndarray:
