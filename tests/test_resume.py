@@ -57,7 +57,7 @@ def test_history_and_dimension_resume(spark):
     dim = DimensionReplay(spark, d, again)
     dim.steps = dim.steps[:3]
     dim.run()
-    names = [dim._name(k) for k, _ in dim.steps]
+    names = [dim.run_name(k) for k, _ in dim.steps]
     times = marker_times(dim.store, names)
     full = DimensionReplay(spark, d, again).run()
     assert marker_times(full.store, names) == times

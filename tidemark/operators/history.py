@@ -42,10 +42,10 @@ from tidemark.functions.compare import row_changed
 from tidemark.functions.hashing import surrogate_hash
 from tidemark.functions.markers import NULL_MARKER, SENTINEL_MARKER, is_open, open_marker
 from tidemark.functions.timezones import DEFAULT_ZONE, version_key
+from tidemark.sources.segments import SEGMENT
 from tidemark.sources.sinks import append_rows, update_where
 
 META_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
-SEGMENT = "segment"
 LEAD = "_lead"
 SPREAD = "_spread"
 QUARANTINED = "quarantined"

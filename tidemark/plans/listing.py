@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from tidemark.operators import intervals
 from tidemark.plans.common import (
     LISTING_HISTORY_JOB, clocks_for, prepare_session, runs_open_at,
 )
-from tidemark.plans.replay import ClassifiedExtracts, ExtractSource, HistoryReplay
+from tidemark.plans.corrections import CorrectedHistory, PublishedHistory
+from tidemark.plans.replay import ClassifiedExtracts, ExtractSource, HistoryReplay, compacted
 from tidemark.sources.sinks import stored_as_table
 from tidemark.sources.tables import LISTING_HISTORY_COLUMNS, LISTING_SOURCE_COLUMNS, read_table
 
@@ -425,6 +427,52 @@ def listing_history_all_columns(spark: SparkSession, base_dir: str) -> DataFrame
     return replay(spark, base_dir, tracked=tuple(PAYLOAD)).history()
 
 
+def listing_history_retract_extract(spark: SparkSession, base_dir: str, extract_id: int = 5) -> DataFrame:
+    """The hard-delete history as if ``extract_id`` had never been applied; runs before it are reused."""
+    replay(spark, base_dir, hard_deletes=True)
+    corrected = CorrectedHistory(spark, base_dir, LISTING, _spec(hard_deletes=True), f"without-{extract_id}",
+                                 start_from_stored="listing_history").retract(extract_id)
+    return stored_as_table(corrected.replay(name="listing_history").history(), "listing_history_corrected")
+
+
+def listing_history_corrections(spark: SparkSession, base_dir: str, published_run: int = 7) -> DataFrame:
+    """What consumers of the history published after ``published_run`` must remove and add to reach the latest one.
+
+    The published runs saw the rows landed by the last of their clocks.  Rows
+    that landed later repeat the runs from the first extract they belong to.
+    """
+    prepare_session(spark)
+    clocks = clocks_for(spark, base_dir, LISTING_HISTORY_JOB)
+    published = PublishedHistory(spark, f"listings of {base_dir}")
+    options = dict(start_from_stored="listing_history", name="listing_history")
+    spec = _spec(hard_deletes=True)
+    old = published.publish(HistoryReplay(spark, base_dir, LISTING, spec, **options, landed_by=clocks[published_run],
+                                          runs=[k for k in sorted(clocks) if k <= published_run]))
+    new = published.publish(HistoryReplay(spark, base_dir, LISTING, spec, **options))
+    return published.corrections(old, new, LISTING_HISTORY_COLUMNS)
+
+
+def replay_with_new_column(spark: SparkSession, base_dir: str, column: str = "seat_area",
+                           first_run: int = 6) -> HistoryReplay:
+    """The listing history that neither holds nor tracks ``column`` before run ``first_run``."""
+    prepare_session(spark)
+    runs = sorted(clocks_for(spark, base_dir, LISTING_HISTORY_JOB))
+    before = HistoryReplay(spark, base_dir, LISTING, LISTING_SPEC, start_from_stored="listing_history",
+                           name="listing_history", ignore=(column,), runs=[k for k in runs if k < first_run])
+    spec = _spec(tracked=(*LISTING_SPEC.tracked, column))
+    return HistoryReplay(spark, base_dir, LISTING, spec, name="listing_history", after=before)
+
+
+def listing_history_new_tracked_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """History that starts to hold and track the seating area in run 6, continuing what run 5 wrote."""
+    return replay_with_new_column(spark, base_dir).history()
+
+
+def listing_history_compacted_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The maintained history with back-to-back versions of equal seller and event merged, stored for later runs."""
+    return compacted(replay(spark, base_dir)).history().where(~is_sentinel(F.col("valid_to")))
+
+
 def sentinel_rows_in_null_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rows ending at the sentinel, which a NULL-ended history passes through untouched."""
     prepare_session(spark)
@@ -446,6 +494,31 @@ def listing_as_of(spark: SparkSession, base_dir: str, instant: str = "2023-03-10
         "list_id", "seller_id", "event_id", "total_price", "valid_from", "valid_to")
 
 
+def listing_history_at(spark: SparkSession, base_dir: str, instants: list[dt.datetime]) -> DataFrame:
+    """Versions of the maintained history valid at each of ``instants`` (UTC), with the instant in ``as_of``."""
+    r = replay(spark, base_dir)
+    found = [r.as_of(i).select(ts_literal(i).alias("as_of"), "list_id", "seller_id", "event_id", "total_price", "scd_id",
+                               "valid_from", "valid_to") for i in instants]
+    return reduce(DataFrame.unionByName, found)
+
+
+def listing_history_point_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookups before the history, within it, right at a run, and after the last run."""
+    prepare_session(spark)
+    sixth = clocks_for(spark, base_dir, LISTING_HISTORY_JOB)[6]
+    return listing_history_at(spark, base_dir, [
+        dt.datetime(2023, 1, 1), dt.datetime(2023, 3, 10), sixth, dt.datetime(2100, 1, 1)])
+
+
+def listing_hours_by_event_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours on offer and listings per event and Montreal calendar day, open versions up to the last run."""
+    r = replay(spark, base_dir, hard_deletes=True)
+    versions = r.history().where(~is_sentinel(F.col("valid_to")) & F.col("list_id").isNotNull())
+    days = intervals.time_per_local_day(versions, ["event_id"], KEY, ts_literal(r.clocks[r.runs[-1]]))
+    return days.select("event_id", "local_day", (F.col("microseconds") / 3_600_000_000).alias("listing_hours"),
+                       F.col("keys").alias("listings"))
+
+
 def listing_changes_between(spark: SparkSession, base_dir: str, t1: str = "2023-03-07 00:00:00",
                             t2: str = "2023-03-14 00:00:00") -> DataFrame:
     """Listings that appeared, disappeared or changed seller or event between two instants."""

@@ -14,23 +14,31 @@ history grows.  Run 0 is the stored history (or nothing, for a first load).
 
 Outputs are committed through a ``RunStore``: a job that stops resumes
 after the last committed run without applying any run twice.
+
+Runs form a chain: a run's name follows the run before it and its own
+inputs.  Two replays that agree on their first runs share these, and branch
+where they differ: because an extract was taken out, because more of its
+rows had landed, or because more columns are tracked from then on.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions.markers import is_open
+from tidemark.functions.markers import NULL_MARKER, SENTINEL_MARKER, is_open
 from tidemark.operators.cleaning import classify_keys
 from tidemark.operators.history import (
     LEAD, SEGMENT, HistorySpec, advance_open, initial_load, keyless_spread, set_aside,
 )
+from tidemark.operators.intervals import merge_linked
 from tidemark.plans.common import clocks_for, ts_lit
+from tidemark.sources.segments import SegmentedRuns
 from tidemark.sources.state import RunStore, files_by, job_fingerprint
 from tidemark.sources.tables import read_table
 
@@ -49,39 +57,33 @@ class ExtractSource:
         return list(self.key) + list(self.payload)
 
 
-def read_existing(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Union of the Parquet folders in ``paths`` that exist (an empty frame if none)."""
-    found = []
-    for p in paths:
-        try:
-            spark.read.schema(schema).parquet(p)
-            found.append(p)
-        except AnalysisException:
-            continue
-    if not found:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*found)
-
-
 class ClassifiedExtracts:
     """Every extract cleaned once: per (extract, key) a quarantine flag and the clean row.
 
-    Each extract is stored and committed on its own, under a name that
-    follows the files it came in.  A new extract adds a table, a re-delivered
-    one replaces its own, and the others stay.  With ``landed_by_clock`` a run
-    sees only the rows that had landed (``loaded_at``) by its own clock.
+    All extracts that are not stored yet are cleaned in one scan of the table.
+    Each has a folder named after the files it came in, so a new extract adds
+    a folder, a re-delivered one replaces its own, and the others stay.
+
+    ``landed_by_clock`` lets a run see only the rows that had landed
+    (``loaded_at``) by its own clock; ``landed_by`` gives all runs the same
+    limit.  An extract without later rows is the same with and without a limit.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, source: ExtractSource,
-                 landed_by_clock: bool = False, root: str | None = None, materialize: bool = True):
+                 landed_by_clock: bool = False, root: str | None = None, materialize: bool = True,
+                 landed_by: dt.datetime | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.source = source
         self.clocks = clocks_for(spark, base_dir, source.clock_job) if landed_by_clock else None
+        self.landed_by = landed_by
         self.store = RunStore(spark, f"{source.table}_classified", root=root, base_dir=base_dir,
                               landed_by_clock=landed_by_clock, key=source.key, payload=source.payload)
         self.materialize = materialize
         self._files: dict | None = None
+        self._late: set | None = None
+        self._folders: dict[str, str | None] = {}
+        self._schema: StructType | None = None
 
     def compute(self, extract: DataFrame | None = None) -> DataFrame:
         if extract is None:
@@ -91,6 +93,8 @@ class ClassifiedExtracts:
             for k, ts in sorted(self.clocks.items()):
                 clock = F.when(F.col("extract_id") == k, ts_lit(ts)).otherwise(clock)
             extract = extract.where(F.col("loaded_at") <= clock)
+        if self.landed_by is not None:
+            extract = extract.where(F.col("loaded_at") <= ts_lit(self.landed_by))
         return classify_keys(extract, ["extract_id"], list(self.source.key), list(self.source.payload))
 
     def files(self) -> dict:
@@ -99,18 +103,55 @@ class ClassifiedExtracts:
             self._files = files_by(read_table(self.spark, self.base_dir, self.source.table), "extract_id")
         return self._files
 
+    def _has_later_rows(self, k: int | None) -> bool:
+        """Whether ``landed_by`` hides rows of extract ``k``.  One row per extract comes back."""
+        if self.landed_by is None:
+            return False
+        if self._late is None:
+            table = read_table(self.spark, self.base_dir, self.source.table)
+            landed = F.coalesce(F.col("loaded_at") <= ts_lit(self.landed_by), F.lit(False))
+            self._late = {r.extract_id for r in table.where(~landed).select("extract_id").distinct().collect()}
+        return k in self._late
+
     def name(self, k: int | None) -> str:
         """Changes whenever the rows of extract ``k`` may have changed."""
-        clock = self.clocks.get(k) if self.clocks is not None else None
-        return f"extract-{k}-{job_fingerprint(files=self.files().get(k), clock=clock)}"
+        limit = self.clocks.get(k) if self.clocks is not None else None
+        if self._has_later_rows(k):
+            limit = self.landed_by
+        return f"extract-{k}-{job_fingerprint(files=self.files().get(k), clock=limit)}"
+
+    def _folder(self, k: int | None) -> str | None:
+        """Folder of extract ``k``, None if none of its rows has a key.  Cleans all missing extracts together."""
+        if self.name(k) not in self._folders:
+            ids = sorted({*self.files(), k}, key=lambda i: (i is None, i))
+            names = {i: self.name(i) for i in ids}
+            self._folders |= self.store.partitions("extract", set(names.values()))
+            missing = [i for i in ids if names[i] not in self._folders]
+            if missing:
+                batch = f"batch-{job_fingerprint(extracts=[names[i] for i in missing])}"
+                if not self.store.is_committed(batch):
+                    label = F.lit(None).cast("string")
+                    for i in missing:
+                        label = F.when(F.col("extract_id").eqNullSafe(F.lit(i)), names[i]).otherwise(label)
+                    extract = read_table(self.spark, self.base_dir, self.source.table)
+                    if len(missing) < len(ids):
+                        extract = extract.where(label.isNotNull())
+                    self.store.write(self.compute(extract).withColumn("extract", label), batch, ["extract"])
+                self._folders |= {names[i]: None for i in missing}
+                self._folders |= self.store.partitions("extract", {names[i] for i in missing})
+        return self._folders[self.name(k)]
+
+    def _read(self, folders: list[str | None]) -> DataFrame:
+        found = [f for f in folders if f is not None]
+        if self._schema is None:
+            self._schema = self.compute().schema
+        schema = self._schema
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
 
     def table_of(self, k: int | None) -> DataFrame:
         if not self.materialize:
             return self.compute().where(F.col("extract_id") == k)
-        if not self.store.is_committed(self.name(k)):
-            extract = read_table(self.spark, self.base_dir, self.source.table)
-            self.store.write(self.compute(extract.where(F.col("extract_id").eqNullSafe(F.lit(k)))), self.name(k))
-        return self.store.read(self.name(k))
+        return self._read([self._folder(k)])
 
     def table(self) -> DataFrame:
         """All extracts classified.  Materialized unless ``materialize`` is off.
@@ -118,10 +159,9 @@ class ClassifiedExtracts:
         Without materializing, a filter on ``extract_id`` is pushed through the
         aggregation to the scan, which suits jobs that use one extract.
         """
-        if not self.materialize or not self.files():
+        if not self.materialize:
             return self.compute()
-        schema = [self.table_of(k) for k in self.files()][0].schema
-        return self.spark.read.schema(schema).parquet(*[self.store.run_path(self.name(k)) for k in self.files()])
+        return self._read([self._folder(k) for k in self.files()])
 
     def clean(self, k: int | None = None) -> DataFrame:
         t = self.table() if k is None else self.table_of(k)
@@ -139,50 +179,60 @@ class ClassifiedExtracts:
 
 
 class HistoryReplay:
-    """Maintains a Type 2 history across the extracts, one committed run at a time."""
+    """Maintains a Type 2 history across the extracts, one committed run at a time.
+
+    ``runs``     the extracts to apply, in order; by default all that the scheduler log knows
+    ``ignore``   source columns that the history does not hold
+    ``after``    a replay whose last run this one continues, with a specification of its own;
+                 columns that only this one holds are NULL in earlier versions
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, source: ExtractSource, spec: HistorySpec,
                  start_from_stored: str | None = None, landed_by_clock: bool = False,
-                 runs: list[int] | None = None, root: str | None = None, name: str = "history"):
+                 runs: list[int] | None = None, root: str | None = None, name: str = "history",
+                 landed_by: dt.datetime | None = None, ignore: tuple[str, ...] = (), after=None):
         self.spark = spark
         self.base_dir = base_dir
         self.source = source
         self.spec = spec
         self.root = root
         self.start_from_stored = start_from_stored
-        self.extracts = ClassifiedExtracts(spark, base_dir, source, landed_by_clock, root=root)
+        self.ignore = ignore
+        self.after = after
+        self.extracts = ClassifiedExtracts(spark, base_dir, source, landed_by_clock, root=root, landed_by=landed_by)
         self.clocks = clocks_for(spark, base_dir, source.clock_job)
         self.runs = runs if runs is not None else sorted(self.clocks)
+        if after is not None:
+            self.runs = [k for k in self.runs if k > after.runs[-1]]
+        identity = {"ignore": ignore} if ignore else {}
         self.store = RunStore(spark, name, root=root, base_dir=base_dir, source=repr(source),
-                              spec=repr(spec), stored=start_from_stored, landed=landed_by_clock)
-        self.layout = spec.layout(source.columns)
+                              spec=repr(spec), stored=start_from_stored, landed=landed_by_clock, **identity)
+        self.segments = SegmentedRuns(self.store)
+        self.layout = spec.layout([c for c in source.columns if c not in ignore])
         self._schema_cache: StructType | None = None
         self._idents: dict[int, str] | None = None
 
-    # -- layout helpers -------------------------------------------------------------
-    def _run_name(self, k: int) -> str:
-        """Run k's name follows everything it depends on: the run before it, its extract and its clock.
-
-        A new extract therefore adds one run.  A re-delivered extract or a
-        corrected clock renames, and so repeats, its own run and later ones.
-        """
+    # -- names and schema -------------------------------------------------------------
+    def run_ident(self, k: int) -> str:
+        """Fingerprint of everything that the history after run ``k`` follows from."""
         if self._idents is None:
-            stored = None
-            if self.start_from_stored:
-                table = read_table(self.spark, self.base_dir, self.start_from_stored)
-                stored = files_by(table.withColumn("all", F.lit(1)), "all")
-            chain = job_fingerprint(stored=stored)
+            if self.after is not None:
+                chain = job_fingerprint(after=self.after.run_ident(self.after.runs[-1]))
+            else:
+                stored = None
+                if self.start_from_stored:
+                    table = read_table(self.spark, self.base_dir, self.start_from_stored)
+                    stored = files_by(table.withColumn("all", F.lit(1)), "all")
+                chain = job_fingerprint(stored=stored)
             self._idents = {0: chain}
             for run in self.runs:
                 chain = job_fingerprint(previous=chain, extract=self.extracts.name(run), clock=self.clocks[run])
                 self._idents[run] = chain
-        return f"run-{k:05d}-{self._idents[k]}"
-
-    def _segment_path(self, k: int, segment: str) -> str:
-        return f"{self.store.run_path(self._run_name(k))}/{SEGMENT}={segment}"
+        return self._idents[k]
 
-    def _read_segment(self, k: int, segment: str) -> DataFrame:
-        return read_existing(self.spark, [self._segment_path(k, segment)], self._state_schema())
+    def _run_name(self, k: int) -> str:
+        """A new extract adds one run.  A re-delivered extract or a corrected clock repeats its own run and later ones."""
+        return f"run-{k:05d}-{self.run_ident(k)}"
 
     def _state_schema(self) -> StructType:
         if self._schema_cache is None:
@@ -190,6 +240,9 @@ class HistoryReplay:
             self._schema_cache = StructType([f for f in probe.schema.fields if f.name != SEGMENT])
         return self._schema_cache
 
+    def _read_segment(self, k: int, segment: str) -> DataFrame:
+        return self.segments.read([self._run_name(k)], segment, self._state_schema())
+
     # -- runs -----------------------------------------------------------------------
     def _run0_frame(self) -> DataFrame:
         """Stored history, repeated rows once, split into open and other rows."""
@@ -197,31 +250,25 @@ class HistoryReplay:
         # De-duplicate before any shuffle on the key: the partial aggregation
         # collapses copies map-side, so a row repeated millions of times never
         # lands in one task.
-        stored = stored.dropDuplicates()
-        opened = is_open(F.col("valid_to"), self.spec.marker)
-        w = Window.partitionBy(*self.spec.key, keyless_spread(self.spec), opened).orderBy(F.col("valid_from").desc(),
-                                                              F.col("scd_id").desc())
-        return stored.select(
-            *self.layout,
-            F.when(opened, F.lit("open")).otherwise(F.lit("closed")).alias(SEGMENT),
-            F.when(opened, F.row_number().over(w) == 1).otherwise(F.lit(True)).alias(LEAD),
-        )
+        return with_segments(stored.dropDuplicates(), self.spec).select(*self.layout, SEGMENT, LEAD)
 
     def _first_load_frame(self) -> DataFrame:
         k = self.runs[0]
-        src = self.extracts.clean(k).drop("extract_id")
+        src = self.extracts.clean(k).drop("extract_id", *self.ignore)
         return initial_load(src, self.spec, self.clocks[k]).select(
             *self.layout, F.lit("open").alias(SEGMENT), F.lit(True).alias(LEAD))
 
     def _run_frame(self, k: int, prev: int) -> DataFrame:
-        open_prev = self._read_segment(prev, "open")
-        out = advance_open(open_prev, self.extracts.flagged(k), self.spec, self.clocks[k])
+        out = advance_open(self.open_after(prev), self.extracts.flagged(k).drop(*self.ignore), self.spec, self.clocks[k])
         return out.select(*self.layout, SEGMENT, LEAD)
 
     def plan(self) -> list[tuple[int, int | None]]:
         """(run, previous run) pairs in order; run 0 is the stored history."""
         steps: list[tuple[int, int | None]] = []
-        if self.start_from_stored:
+        if self.after is not None:
+            prev = self.after.runs[-1]
+            todo = self.runs
+        elif self.start_from_stored:
             steps.append((0, None))
             prev = 0
             todo = self.runs
@@ -236,11 +283,13 @@ class HistoryReplay:
 
     def run(self, upto: int | None = None) -> "HistoryReplay":
         """Apply every run not yet committed, up to run ``upto`` (default: all)."""
+        if self.after is not None:
+            self.after.run()
         for k, prev in self.plan():
             if upto is not None and k > upto:
                 break
             name = self._run_name(k)
-            if self.store.is_committed(name):
+            if self.segments.is_committed(name):
                 continue
             if prev is None:
                 frame = self._run0_frame() if self.start_from_stored else self._first_load_frame()
@@ -248,7 +297,7 @@ class HistoryReplay:
                 frame = self._run_frame(k, prev)
             # The run counts as done once its own output is committed, so that comes last.
             self._write_side_outputs(k, prev)
-            self.store.write(frame, name, partition_by=[SEGMENT])
+            self.segments.write(frame, name)
         return self
 
     def _write_side_outputs(self, k: int, prev: int | None) -> None:
@@ -272,17 +321,119 @@ class HistoryReplay:
             self._read_segment(k, "closed").withColumn(SEGMENT, F.lit("closed")))
 
     def open_after(self, k: int) -> DataFrame:
+        if self.after is not None and k not in self.runs:
+            return self.after.open_after(k)
         return self._read_segment(k, "open")
 
+    def folders(self, upto: int | None = None, instant: dt.datetime | None = None) -> list[str]:
+        """Folders that make up this replay's part of the history after run ``upto``.
+
+        With ``instant``, only those that can hold a version valid then.
+        """
+        ids = self.run_ids(upto)
+        names = [self._run_name(k) for k in ids]
+        found = self.segments.folders(names, "closed", instant) + self.segments.folders(names[-1:], "open", instant)
+        return found if instant else found + self.segments.folders(names, "foreign")
+
+    def _rows(self, upto: int | None = None, instant: dt.datetime | None = None) -> DataFrame:
+        self.run(upto)
+        folders = self.folders(upto, instant)
+        reader = self.spark.read.schema(self._state_schema())
+        rows = reader.parquet(*folders) if folders else self.spark.createDataFrame([], self._state_schema())
+        if self.after is not None:
+            rows = rows.unionByName(self.after.closed_rows(instant) if self.run_ids(upto) else self.after._rows(
+                instant=instant), allowMissingColumns=True)
+        return rows.select(*self.layout)
+
+    def closed_rows(self, instant: dt.datetime | None = None) -> DataFrame:
+        """The part of the history that no later run changes."""
+        rows = self._rows(instant=instant)
+        return rows.where(~is_open(F.col("valid_to"), self.spec.marker))
+
     def history(self, upto: int | None = None) -> DataFrame:
         """Full history after run ``upto`` (default: the last run)."""
-        self.run(upto)
-        ids = self.run_ids(upto)
-        closed = read_existing(self.spark, [self._segment_path(k, "closed") for k in ids],
-                               self._state_schema())
-        return closed.unionByName(self.open_after(ids[-1])).select(*self.layout)
+        return self._rows(upto)
+
+    def as_of(self, instant: dt.datetime) -> DataFrame:
+        """Versions valid at ``instant`` (UTC).
+
+        Segments are skipped by their bounds; in those that remain, rows are
+        ordered by start, so Parquet statistics skip most of what begins later.
+        Rows that end at the other mode's open marker are left out.
+        """
+        at = ts_lit(instant)
+        return self._rows(instant=instant).where(
+            (F.col("valid_from") <= at) & (is_open(F.col("valid_to"), self.spec.marker) | (at < F.col("valid_to"))))
 
     def set_aside_rows(self) -> DataFrame:
         self.run()
         names = [f"aside-{self._run_name(k)}" for k in self.runs]
         return self.spark.read.parquet(*[self.store.run_path(n) for n in names])
+
+
+def with_segments(history: DataFrame, spec: HistorySpec) -> DataFrame:
+    """``history`` with each row's segment, and whether it leads the open versions of its key.
+
+    Rows that end at the other mode's open marker form a segment of their own, ``foreign``.
+    """
+    opened = is_open(F.col("valid_to"), spec.marker)
+    foreign = is_open(F.col("valid_to"), SENTINEL_MARKER if spec.marker == NULL_MARKER else NULL_MARKER)
+    w = Window.partitionBy(*spec.key, keyless_spread(spec), opened).orderBy(F.col("valid_from").desc(), F.col("scd_id").desc())
+    return history.withColumns({
+        SEGMENT: F.when(opened, F.lit("open")).when(foreign, F.lit("foreign")).otherwise(F.lit("closed")),
+        LEAD: F.when(opened, F.row_number().over(w) == 1).otherwise(F.lit(True))})
+
+
+class WrittenHistory:
+    """A history written whole in one committed step, which a ``HistoryReplay`` can continue (``after``).
+
+    ``ident`` names what the rows follow from, ``make`` computes them, and
+    ``last_run`` is the last extract they cover.
+    """
+
+    def __init__(self, store: RunStore, ident: str, make: Callable[[], DataFrame], spec: HistorySpec, last_run: int):
+        self.store, self.ident, self.make, self.spec = store, ident, make, spec
+        self.runs = [last_run]
+        self.segments = SegmentedRuns(store)
+        self._name = f"written-{last_run:05d}-{ident}"
+
+    def run_ident(self, k: int) -> str:
+        return self.ident
+
+    def run(self) -> "WrittenHistory":
+        if not self.segments.is_committed(self._name):
+            self.segments.write(with_segments(self.make(), self.spec), self._name)
+        return self
+
+    def _read(self, segment: str, instant: dt.datetime | None = None) -> DataFrame:
+        schema = self.run().store.read(self._name).drop(SEGMENT).schema
+        return self.segments.read([self._name], segment, schema, instant)
+
+    def open_after(self, k: int) -> DataFrame:
+        return self._read("open")
+
+    def closed_rows(self, instant: dt.datetime | None = None) -> DataFrame:
+        closed = self._read("closed", instant)
+        return (closed if instant else closed.unionByName(self._read("foreign"))).drop(LEAD)
+
+    def _rows(self, instant: dt.datetime | None = None) -> DataFrame:
+        return self.closed_rows(instant).unionByName(self._read("open").drop(LEAD))
+
+    def history(self) -> DataFrame:
+        return self._rows()
+
+
+def compacted(replay: HistoryReplay) -> WrittenHistory:
+    """The history after the replay's last run with its chains of equal versions merged.
+
+    The replay may itself continue a compacted history: the result is the
+    same whenever the merging is done.
+    """
+    def merged() -> DataFrame:
+        whole = replay.history()
+        foreign = is_open(F.col("valid_to"), SENTINEL_MARKER if replay.spec.marker == NULL_MARKER else NULL_MARKER)
+        tracked = replay.spec.tracked_columns(whole.columns)
+        return merge_linked(whole.where(~foreign), list(replay.spec.key), tracked).unionByName(whole.where(foreign))
+
+    last = replay.runs[-1]
+    return WrittenHistory(replay.store, job_fingerprint(compacted=replay.run_ident(last)), merged, replay.spec, last)

@@ -12,13 +12,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.markers import SENTINEL_MARKER, is_sentinel
+from tidemark.functions.markers import SENTINEL_MARKER, is_sentinel, sentinel
 from tidemark.operators import cleaning
 from tidemark.operators.checks import check_unique
-from tidemark.operators.history import HistorySpec, initial_load
+from tidemark.operators.history import HistorySpec, initial_load, version_id_column
+from tidemark.operators.intervals import from_change_log
 from tidemark.plans.common import STATUS_HISTORY_JOB, clocks_for, prepare_session, runs_open_at
-from tidemark.plans.replay import ClassifiedExtracts, ExtractSource, HistoryReplay
+from tidemark.plans.replay import ClassifiedExtracts, ExtractSource, HistoryReplay, WrittenHistory
 from tidemark.sources.sinks import stored_as_table
+from tidemark.sources.state import RunStore, job_fingerprint
 from tidemark.sources.tables import STATUS_SOURCE_COLUMNS, read_table
 
 STATUS = ExtractSource(
@@ -127,6 +129,33 @@ def status_history_set_aside(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay(spark, base_dir, by_updated_at=True).set_aside_rows()
 
 
+def backfilled(spark: SparkSession, base_dir: str, last_extract: int | None = None) -> WrittenHistory:
+    """Status history built in one pass from all extracts up to ``last_extract``, ordered by the source's own time.
+
+    The rows of all clean extracts form one change log.  Where an order has
+    several entries for one time, the latest extract counts.
+    """
+    prepare_session(spark)
+    extracts = ClassifiedExtracts(spark, base_dir, STATUS)
+    ids = sorted(k for k in extracts.files() if k is not None and (last_extract is None or k <= last_extract))
+
+    def rows() -> DataFrame:
+        clean = extracts.clean().where(F.col("updated_at").isNotNull() & (F.col("extract_id") <= ids[-1]))
+        log = clean.groupBy("id", "updated_at").agg(F.max(F.struct("extract_id", "status"))["status"].alias("status"))
+        versions = from_change_log(log, KEY, ["status"], "updated_at")
+        return versions.select(*STATUS_SOURCE_COLUMNS, version_id_column(KEY, F.col("valid_from")).alias("scd_id"),
+                               F.col("valid_from").alias("scd_updated_at"), "valid_from",
+                               F.coalesce("valid_to", sentinel()).alias("valid_to"))
+
+    store = RunStore(spark, "status_backfill", base_dir=base_dir)
+    return WrittenHistory(store, job_fingerprint(extracts=[extracts.name(k) for k in ids]), rows, STATUS_SPEC, ids[-1])
+
+
+def status_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status history from the change log of all extracts, stored so that later runs can continue it."""
+    return backfilled(spark, base_dir).history()
+
+
 def status_history_null_marker(spark: SparkSession, base_dir: str) -> DataFrame:
     """The status history with sentinel ends shown as NULL."""
     h = status_history_replay(spark, base_dir)

@@ -47,7 +47,7 @@ def state_root(spark: SparkSession) -> str:
 
 
 #: Raise this when stored run outputs change their meaning; state of another version is not read.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def job_fingerprint(**parts) -> str:
@@ -126,6 +126,21 @@ class RunStore:
             names.add(rest.split("/", 1)[0])
         return {n for n in names if n.startswith(prefix) and self.is_committed(n)}
 
+    def partitions(self, column: str, values: set[str]) -> dict[str, str]:
+        """Folder of each value of partition column ``column`` that a committed output holds."""
+        found = {}
+        try:
+            files = self.spark.read.text(f"{self.path}/data/*/attempt-*/{column}=*").inputFiles()
+        except AnalysisException:
+            return found
+        for folder in {f.rsplit("/", 1)[0] for f in files}:
+            value = folder.rsplit(f"/{column}=", 1)[1]
+            name = folder[folder.rfind("/data/") + len("/data/"):].split("/", 1)[0]
+            if value in values and self.is_committed(name) and folder.rsplit("/", 1)[0].endswith(
+                    self.run_path(name).rsplit("/data/", 1)[1]):
+                found[value] = folder
+        return found
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Write an output; Spark's job commit marks it committed."""
         _, path = self._find(name)
@@ -133,7 +148,9 @@ class RunStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        if not self.is_committed(name):
+        if self._exists(f"{path}/_SUCCESS"):
+            self._committed[name] = path
+        else:
             raise RuntimeError(
                 f"{path} has no _SUCCESS marker; keep "
                 "mapreduce.fileoutputcommitter.marksuccessfuljobs enabled")

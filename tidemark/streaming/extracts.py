@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.cleaning import classify_keys
 from tidemark.operators.history import HistorySpec
 from tidemark.plans.replay import ExtractSource, HistoryReplay
+from tidemark.sources.segments import SegmentedRuns
 from tidemark.sources.state import RunStore, job_fingerprint
 from tidemark.sources.tables import schema_of
 
@@ -181,15 +182,13 @@ class LandedHistoryReplay(HistoryReplay):
         self.extracts = LandedExtracts(landed, batches)
         self.store = RunStore(landed.spark, "landed_history", landed=landed.store.path, tables=tables_dir,
                               spec=repr(spec), stored=from_stored)
+        self.segments = SegmentedRuns(self.store)
         chain, self._idents = job_fingerprint(stored=from_stored, spec=repr(spec)), {}
         self._idents[0] = chain
         for k in self.runs:
             chain = job_fingerprint(previous=chain, extract=k, batches=batches[k], clock=self.clocks[k])
             self._idents[k] = chain
 
-    def _run_name(self, k: int) -> str:
-        return f"run-{k:05d}-{self._idents[k]}"
-
     def run(self, upto: int | None = None) -> "LandedHistoryReplay":
         if not self.runs and not self.start_from_stored:
             return self
