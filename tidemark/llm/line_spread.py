@@ -7,11 +7,16 @@ get an exact distinct count.  Short lines recur by chance, so they must be on
 many sites; a long passage on two sites is a copy.  A line over the limit
 stays where it occurs first and goes everywhere else, so its content is never
 lost.
+
+Near copies of a document share its lines without making them boilerplate.
+A caller that removes such copies later can name them: they count for
+nothing here, and lose exactly what the document they copy loses, so they
+stay as similar to it as they were.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.store import row_key, stored
@@ -40,15 +45,18 @@ def _occurrences(documents: DataFrame, id_col: str, text_col: str, site_col: str
 
 
 def spread_lines(documents: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id", text_col: str = "text",
-                 site_col: str = "source", min_sites_long: int = MIN_SITES_LONG) -> DataFrame:
+                 site_col: str = "source", min_sites_long: int = MIN_SITES_LONG,
+                 copies: DataFrame | None = None) -> DataFrame:
     """Lines on ``min_sites`` distinct sites or more: hashes, ``n_sites`` and ``first`` occurrence.
 
     For lines of more than ``LONG_WORDS`` words the limit is ``min_sites_long``.
     ``n_sites`` is exact near the limit and an estimate beyond it.  A null
-    site is not counted.
+    site is not counted, nor are ``copies`` (``key_a``, ``key_b``).
     """
     line = ["line_a", "line_b"]
     found = _occurrences(documents, id_col, text_col, site_col)
+    if copies is not None:
+        found = found.join(copies, ["key_a", "key_b"], "left_anti")
     limit = F.when(F.col("long"), min_sites_long).otherwise(min_sites)
     # Most long lines are on one site; the least and the greatest site tell so without a count.
     several = F.coalesce(F.col("least_site") < F.col("greatest_site"), F.lit(False))
@@ -71,18 +79,27 @@ def spread_lines(documents: DataFrame, min_sites: int = MIN_SITES, id_col: str =
 
 def without_spread_lines(documents: DataFrame, min_sites: int = MIN_SITES, id_col: str = "doc_id",
                          text_col: str = "text", site_col: str = "source",
-                         min_sites_long: int = MIN_SITES_LONG) -> DataFrame:
+                         min_sites_long: int = MIN_SITES_LONG, copies: DataFrame | None = None) -> DataFrame:
     """``documents`` with boilerplate lines and copied passages cut out of ``text_col``.
 
     Lines compare without surrounding blanks; blank lines always stay.  A
     document that consists of boilerplate only goes altogether.  All other
     rows stay, with null and empty texts as they are, and so do all columns.
     Copies of one row are treated alike, so a first occurrence stays in each.
+    ``copies`` names near copies by their row keys and those of their original
+    (``original_a``, ``original_b``).
     """
-    boilerplate = stored(spread_lines(documents, min_sites, id_col, text_col, site_col, min_sites_long), "boilerplate")
+    boilerplate = stored(
+        spread_lines(documents, min_sites, id_col, text_col, site_col, min_sites_long, copies), "boilerplate")
+    found = _occurrences(documents, id_col, text_col, site_col).join(boilerplate, ["line_a", "line_b"])
+    is_first = F.struct("key_a", "key_b", "place").eqNullSafe(F.struct("first.key_a", "first.key_b", "first.place"))
+    if copies is not None:
+        found = found.join(copies, ["key_a", "key_b"], "left").withColumn(
+            "own_first", F.min("place").over(Window.partitionBy("key_a", "key_b", "line_a", "line_b")))
+        is_first = (F.col("place") == F.col("own_first")) & F.coalesce("original_a", "key_a").eqNullSafe(
+            F.col("first.key_a")) & F.coalesce("original_b", "key_b").eqNullSafe(F.col("first.key_b"))
     cut = (
-        _occurrences(documents, id_col, text_col, site_col).join(boilerplate, ["line_a", "line_b"])
-        .where(~F.struct("key_a", "key_b", "place").eqNullSafe(F.struct("first.key_a", "first.key_b", "first.place")))
+        found.where(~is_first)
         .groupBy("key_a", "key_b").agg(F.collect_set("place").alias("places")))
     rows = documents.select(F.struct("*").alias("row"), *row_key(F.col(id_col), F.col(text_col)))
     lines = _lines(F.col("row").getField(text_col))

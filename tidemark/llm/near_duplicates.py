@@ -183,7 +183,7 @@ def _links(texts: DataFrame, profiles: DataFrame, nodes: DataFrame, percent: int
 def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """Per row of ``documents``: ``id``, its two row keys, ``n_shingles``, ``component_id`` and ``kept``.
 
-    One row of a group is kept: the first by id, null ids last, then by row key and generated row number.
+    ``original_a`` and ``original_b`` are the row keys of the group's kept row.  One row of a group is kept: the first by id, null ids last, then by row key and generated row number.
     """
     text = F.col(text_col).cast("string")
     rows = documents.select(F.col(id_col).cast("long").alias("id"), *row_key(F.col(id_col), text), text.alias("text"))
@@ -201,10 +201,11 @@ def _grouped(documents: DataFrame, id_col: str, text_col: str, percent: int) ->
         *digest, "first", F.coalesce("component", "row").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first").alias("least"))
     named = labelled.join(smallest, "component").select(
-        *digest, F.col("least.id").alias("component_id"), F.col("least.row").alias("kept_row"))
+        *digest, F.col("least.id").alias("component_id"), F.col("least.row").alias("kept_row"),
+        F.col("least.key_a").alias("original_a"), F.col("least.key_b").alias("original_b"))
     return (
         profiles.select("id", "key_a", "key_b", "row", *digest).join(named, digest, "left")
-        .select("id", "key_a", "key_b", "n_shingles",
+        .select("id", "key_a", "key_b", "n_shingles", "original_a", "original_b",
                 F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
                 ((F.col("n_shingles") == 0) | (F.col("row") == F.col("kept_row"))).alias("kept")))
 
@@ -228,6 +229,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
 
 
+def copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+           percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Row keys of the documents that ``without_near_duplicates`` drops, and those of the one kept for each.
+
+    Columns ``key_a``, ``key_b``, ``original_a`` and ``original_b``.  Repeated rows share their keys and are left out.
+    """
+    dropped = _grouped(documents, id_col, text_col, percent).where("not kept")
+    return dropped.select("key_a", "key_b", "original_a", "original_b").where(
+        "key_a != original_a or key_b != original_b").dropDuplicates(["key_a", "key_b"])
+
+
 def without_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``documents`` with one row of each group, one with the smallest id.
