@@ -13,6 +13,9 @@ from tidemark.llm import decontamination, jobs, language, line_spread, near_dupl
 from tidemark.llm.store import stored
 from tidemark.sources.tables import read_table
 
+#: Documents count as near copies from this similarity on, in percent.
+NEAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps documents in a language that can be told; texts without a letter go.
@@ -23,13 +26,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts lines that many sites share, but for their first occurrence."""
-    return line_spread.without_spread_lines(docs)
+    """Cuts lines that many sites share, but for their first occurrence.
+
+    Near copies don't count as sites of their own, and lose the same lines as
+    their original.  Otherwise they would shrink to fragments here that the
+    next stage no longer recognises.
+    """
+    copies = stored(near_duplicates.copies(docs, percent=NEAR_PERCENT), "copies")
+    return line_spread.without_spread_lines(docs, copies=copies)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates, linked from a similarity of 0.8 on."""
-    return near_duplicates.without_near_duplicates(docs, percent=80)
+    return near_duplicates.without_near_duplicates(docs, percent=NEAR_PERCENT)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
