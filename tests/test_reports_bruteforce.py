@@ -143,3 +143,13 @@ def test_pieces_of_the_first_run(spark, folder):
                    ("seller_id", "event_id"), version_key="listing_key", type1=["total_price"])
     got = listing.listing_history_run(spark, d).select(*bf.LISTING_HISTORY).collect()
     assert_same_rows(got, [tuple(r[c] for c in bf.LISTING_HISTORY) for r in after], "first run")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_version_keys_of_several_versions(spark, folder):
+    """Versions without a readable key share none."""
+    ids = {}
+    for r in bf.listing_replay(data_dir(folder))[1]:
+        ids.setdefault(r["listing_key"], set()).add(r["scd_id"])
+    expected = [(key, len(found)) for key, found in ids.items() if key is not None and len(found) > 1]
+    assert_same_rows(listing.version_key_collisions(spark, data_dir(folder)).collect(), expected, "collisions")

@@ -16,8 +16,3 @@ def row_changed(old: str, new: str, cols: list[str]) -> Column:
     """
     tests = [~F.col(f"{old}.{c}").eqNullSafe(F.col(f"{new}.{c}")) for c in cols]
     return reduce(lambda a, b: a | b, tests, F.lit(False))
-
-
-def differs_plain(a: Column, b: Column) -> Column:
-    """Plain SQL inequality: NULL when either side is NULL."""
-    return a != b

@@ -76,7 +76,3 @@ def runs_open_at(valid_from: Column, valid_to: Column, clocks: dict[int, dt.date
         for k in ks
     ]
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
-
-
-def null_safe_differs(a: Column, b: Column) -> Column:
-    return ~a.eqNullSafe(b)

@@ -572,8 +572,8 @@ def open_listings_per_seller_by_run(spark: SparkSession, base_dir: str) -> DataF
 
 
 def version_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readable version keys carried by two or more different version ids."""
-    h = replay(spark, base_dir).history()
+    """Readable version keys carried by two or more different version ids.  Versions without a key don't count."""
+    h = replay(spark, base_dir).history().where(F.col("listing_key").isNotNull())
     return (h.groupBy("listing_key").agg(F.count_distinct("scd_id").alias("n"))
             .where(F.col("n") >= 2))
 

@@ -316,9 +316,10 @@ class HistoryReplay:
         return [k for k, _ in self.plan() if upto is None or k <= upto]
 
     def run_output(self, k: int) -> DataFrame:
-        """Run k's rows (open after k, or closed by k) with their ``segment``."""
+        """Run k's rows with their ``segment``: ``open`` after k, or ``closed`` for all others."""
+        rest = self._read_segment(k, "closed").unionByName(self._read_segment(k, "foreign"))
         return self._read_segment(k, "open").withColumn(SEGMENT, F.lit("open")).unionByName(
-            self._read_segment(k, "closed").withColumn(SEGMENT, F.lit("closed")))
+            rest.withColumn(SEGMENT, F.lit("closed")))
 
     def open_after(self, k: int) -> DataFrame:
         if self.after is not None and k not in self.runs:
