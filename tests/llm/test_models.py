@@ -45,6 +45,35 @@ def test_languages_of_held_out_documents(spark):
     assert rows.score.between(0, 1).all()
 
 
+def test_every_one_of_very_many_languages_is_learned(spark):
+    # Made-up languages: each has three words of its own, and most have few rows.
+    chances = np.random.default_rng(3)
+    vocabulary = {f"l{i:04}": ["".join(chances.choice(list("abcdefghijklmnoprstuvz"), 7)) for _ in range(3)] for i in range(1200)}
+    rows = [(name, " ".join(chances.permutation(words))) for i, (name, words) in enumerate(vocabulary.items())
+            for _ in range(40 if i < 5 else 1 + i % 3)]
+    documents = spark.createDataFrame(rows, "lang string, text string")
+    model = language.learn_languages(documents)
+    assert model.languages == sorted(vocabulary)
+    assert len(model.weights) < 120 * len(vocabulary)
+    found = language.identify_languages(documents.distinct(), model, "lang").collect()
+    assert {r.lang for r in found if r.lang == r.lang_pred} == set(vocabulary)
+
+
+def test_language_scores_against_a_dense_model(spark):
+    chances = np.random.default_rng(4)
+    dense = chances.normal(size=(language.BUCKETS + 1, 3)) * (chances.random((language.BUCKETS + 1, 3)) < 0.3)
+    features, labels = np.nonzero(dense)
+    cells = language.Cells(np.searchsorted(features, np.arange(language.BUCKETS + 2)), labels)
+    model = language.LanguageModel(["a", "b", "c"], cells, dense[features, labels], 0.7)
+    texts = ["Zwei Wörter", "x", "один два " * 300_000, "Zwei Wörter"]
+    found = language.identify_languages(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), model)
+    for row in found.collect():
+        _, grams, _, _ = next(language._buckets([texts[row.doc_id].encode()]))
+        chance = language._softmax((dense[np.concatenate(grams)].mean(axis=0) + dense[-1]) / 0.7)
+        assert row.lang_pred == model.languages[chance.argmax()]
+        assert np.isclose(row.score, chance.max())
+
+
 def test_nearest_vectors_against_all_distances(spark):
     vectors = spark.read.parquet(f"{data_dir('sf0.1')}/embeddings.parquet")
     found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0")).toPandas()

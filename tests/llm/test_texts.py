@@ -101,7 +101,7 @@ def test_stages_judge_each_text_under_a_repeated_or_null_id(spark):
 
     assert left(near_duplicates.without_near_duplicates(documents)) == set(rows) - {rows[1], rows[5], rows[6]}
     assert left(decontamination.without_contaminated(documents, bench)) == set(rows) - {rows[3], rows[5]}
-    model = language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1), np.float32), np.zeros(1), 1.0)
+    model = language.LanguageModel(["en"], language.Cells(np.zeros(language.BUCKETS + 2, int), np.zeros(0, int)), np.zeros(0), 1.0)
     assert left(language.without_unknown_languages(documents, model)) == set(rows) - {rows[4], rows[7]}
 
 
