@@ -198,6 +198,18 @@ def test_secrets_match_their_patterns_and_are_scanned_once(spark):
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software. The above copyright "
      "notice and this permission notice shall be included in all copies. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT "
      "WARRANTY OF ANY KIND.", ["MIT"]),
+    ("// SPDX-License-Identifier: MIT\n// Copyright Example", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR EPL-2.0) */", ["GPL-2.0-only", "EPL-2.0"]),
+    ("<!-- SPDX-License-Identifier: Apache-2.0-->\nLicensed under the Apache License 2.0.", ["Apache-2.0"]),
+    ("Licensed under the MIT license and the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+    ("Available under MIT or the 3-clause BSD license.", ["MIT", "BSD-3-Clause"]),
+    ("Released under the Apache License, v. 2.0, and the MPL v2.0.", ["Apache-2.0", "MPL-2.0"]),
+    ("Not released under the MIT License.", []),
+    ("It is not licensed under the GNU General Public License version 3, but under the MIT License.", ["MIT"]),
+    ("DO NOT EDIT\nReleased under the MIT License", ["MIT"]),
+    ("The MIT License is short.", []), ("The commit was released under pressure.", []),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n", ["GPL-3.0"]),
+    ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
     ("All rights reserved; no licence.", []), (None, []), ("", []),
 ])
 def test_licenses(spark, text, expected):
@@ -239,6 +251,19 @@ NOTICES = {
 }
 
 
+def test_whole_licence_texts_state_their_version_alone(spark):
+    """Their headings, with the other licence that some mention and the sample notice at their end."""
+    other = "They refer to the ordinary GNU General Public License, version 2, instead of to this License.\n\n"
+    texts = {
+        "GPL-2.0": f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{NOTICES['GPL-2.0-or-later']}",
+        "GPL-3.0": f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{NOTICES['GPL-3.0-or-later']}",
+        "AGPL-3.0": f"GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n\n{NOTICES['AGPL-3.0-or-later']}",
+        "LGPL-2.1": f"GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999\n\n{other}{NOTICES['LGPL-2.1-or-later']}",
+    }
+    found = licenses.find_licenses(table(spark, list(texts.values()))).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [[name] for name in texts]
+
+
 @pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
 def test_standard_notices_plain_and_in_comments(spark, mark):
     texts = [re.sub("^", mark, notice, flags=re.M) for notice in NOTICES.values()]
