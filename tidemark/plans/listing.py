@@ -22,6 +22,7 @@ from tidemark.operators import cleaning, history as hist
 from tidemark.operators.checks import check_unique, not_null_counts
 from tidemark.operators.history import HistorySpec, ts_literal
 from tidemark.operators import intervals
+from tidemark.operators.supply import supply_periods
 from tidemark.plans.common import (
     LISTING_HISTORY_JOB, clocks_for, prepare_session, runs_open_at,
 )
@@ -519,6 +520,17 @@ def listing_hours_by_event_day(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("keys").alias("listings"))
 
 
+def event_supply_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings on offer and lowest price per event, with the period in which both held.
+
+    The history behind it also versions price changes.
+    """
+    r = replay(spark, base_dir, hard_deletes=True, tracked=(*LISTING_SPEC.tracked, "total_price"))
+    versions = r.history().where(~is_sentinel(F.col("valid_to")) & F.col("list_id").isNotNull())
+    return supply_periods(versions, "event_id", "list_id", "total_price").select(
+        "event_id", F.col("keys").alias("listings"), F.col("lowest").alias("lowest_price"), "valid_from", "valid_to")
+
+
 def listing_changes_between(spark: SparkSession, base_dir: str, t1: str = "2023-03-07 00:00:00",
                             t2: str = "2023-03-14 00:00:00") -> DataFrame:
     """Listings that appeared, disappeared or changed seller or event between two instants."""
