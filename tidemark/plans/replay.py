@@ -355,15 +355,15 @@ class HistoryReplay:
         """Full history after run ``upto`` (default: the last run)."""
         return self._rows(upto)
 
-    def as_of(self, instant: dt.datetime) -> DataFrame:
-        """Versions valid at ``instant`` (UTC).
+    def as_of(self, instant: dt.datetime, upto: int | None = None) -> DataFrame:
+        """Versions valid at ``instant`` (UTC), by the history after run ``upto`` (default: the last run).
 
         Segments are skipped by their bounds; in those that remain, rows are
         ordered by start, so Parquet statistics skip most of what begins later.
         Rows that end at the other mode's open marker are left out.
         """
         at = ts_lit(instant)
-        return self._rows(instant=instant).where(
+        return self._rows(upto, instant).where(
             (F.col("valid_from") <= at) & (is_open(F.col("valid_to"), self.spec.marker) | (at < F.col("valid_to"))))
 
     def set_aside_rows(self) -> DataFrame:
