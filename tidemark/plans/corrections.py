@@ -1,4 +1,4 @@
-"""Corrections to a maintained history: extracts taken back out, and feeds for its consumers.
+"""Corrections to a maintained history: extracts taken back out, feeds for its consumers, and people erased.
 
 A history that others have read can change later, because rows arrive late
 or an extract turns out to be bad.  Both continue a chain of committed runs
@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.erasure import Erasure
 from tidemark.operators.history import HistorySpec
-from tidemark.plans.replay import ExtractSource, HistoryReplay
-from tidemark.sources.state import RunStore
+from tidemark.plans.replay import ExtractSource, HistoryReplay, WrittenHistory
+from tidemark.sources.state import RunStore, job_fingerprint
 
 
 class CorrectedHistory:
@@ -108,3 +109,34 @@ def apply_corrections(history: DataFrame, corrections: DataFrame) -> DataFrame:
     removed = corrections.where("action = 'remove'")
     kept = history.distinct().alias("h").join(removed.alias("r"), same, "left_anti")
     return kept.unionByName(corrections.where("action = 'add'").select(*columns))
+
+
+class ErasedHistory:
+    """A maintained history that forgets what an erasure names, in all versions so far and in every later run.
+
+    ``before`` is the history up to the request.  Once its erased copy is
+    committed, the original runs and cleaned extracts are removed, if
+    ``before`` wrote them.  ``still_stored`` lists what earlier jobs wrote, for
+    its owner to delete.  For a further request, pass the continued history
+    as ``before``, with an erasure that names everything to forget.
+    """
+
+    def __init__(self, before: HistoryReplay, erasure: Erasure):
+        self.before, self.erasure = before, erasure
+        last = before.runs[-1]
+        store = RunStore(before.spark, "erased_history", root=before.root, base_dir=before.base_dir)
+        ident = job_fingerprint(erasure=repr(erasure), after=before.run_ident(last))
+        self.start = WrittenHistory(store, ident, lambda: erasure.apply(before.history()), before.spec, last)
+
+    def replay(self) -> HistoryReplay:
+        """The erased history continued by all later runs."""
+        self.start.run()
+        for store in self.before.stores():
+            store.remove_written()
+        b = self.before
+        return HistoryReplay(b.spark, b.base_dir, b.source, b.spec, start_from_stored=b.start_from_stored, root=b.root,
+                             name="erased_history", ignore=b.ignore, after=self.start, erasure=self.erasure).run()
+
+    def still_stored(self) -> list[str]:
+        """Folders that still hold rows from before the request."""
+        return sorted(store.run_path(name) for store in self.before.stores() for name in store.committed())

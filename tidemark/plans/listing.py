@@ -20,15 +20,17 @@ from tidemark.functions.markers import NULL_MARKER, is_sentinel
 from tidemark.functions.timezones import localize, version_key
 from tidemark.operators import cleaning, history as hist
 from tidemark.operators.checks import check_unique, not_null_counts
+from tidemark.operators.erasure import Erasure
 from tidemark.operators.history import HistorySpec, ts_literal
 from tidemark.operators import intervals
 from tidemark.operators.supply import supply_periods
 from tidemark.plans.common import (
     LISTING_HISTORY_JOB, clocks_for, prepare_session, runs_open_at,
 )
-from tidemark.plans.corrections import CorrectedHistory, PublishedHistory
+from tidemark.plans.corrections import CorrectedHistory, ErasedHistory, PublishedHistory
 from tidemark.plans.replay import ClassifiedExtracts, ExtractSource, HistoryReplay, compacted
 from tidemark.sources.sinks import stored_as_table
+from tidemark.sources.state import state_root
 from tidemark.sources.tables import LISTING_HISTORY_COLUMNS, LISTING_SOURCE_COLUMNS, read_table
 
 LISTING = ExtractSource(
@@ -453,6 +455,24 @@ def listing_history_corrections(spark: SparkSession, base_dir: str, published_ru
     return published.corrections(old, new, LISTING_HISTORY_COLUMNS)
 
 
+def without_sellers(spark: SparkSession, base_dir: str, sellers: tuple[int, ...], after_run: int,
+                    root: str | None = None) -> ErasedHistory:
+    """The listing history that forgets ``sellers`` and their notes, asked for after run ``after_run``.
+
+    It keeps tables of its own, so that other histories don't lose theirs.
+    """
+    prepare_session(spark)
+    runs = [k for k in sorted(clocks_for(spark, base_dir, LISTING_HISTORY_JOB)) if k <= after_run]
+    before = HistoryReplay(spark, base_dir, LISTING, LISTING_SPEC, start_from_stored="listing_history", runs=runs,
+                           root=root or f"{state_root(spark)}/erased", name="listing_history")
+    return ErasedHistory(before, Erasure("seller_id", sellers, also=("notes",)))
+
+
+def listing_history_seller_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The maintained history after one seller was erased from it; later runs don't bring the seller back."""
+    return without_sellers(spark, base_dir, (10007,), after_run=5).replay().history()
+
+
 def replay_with_new_column(spark: SparkSession, base_dir: str, column: str = "seat_area",
                            first_run: int = 6) -> HistoryReplay:
     """The listing history that neither holds nor tracks ``column`` before run ``first_run``."""

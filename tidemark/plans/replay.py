@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.functions.markers import NULL_MARKER, SENTINEL_MARKER, is_open
 from tidemark.operators.cleaning import classify_keys
+from tidemark.operators.erasure import Erasure
 from tidemark.operators.history import (
     LEAD, SEGMENT, HistorySpec, advance_open, initial_load, keyless_spread, set_aside,
 )
@@ -67,18 +68,23 @@ class ClassifiedExtracts:
     ``landed_by_clock`` lets a run see only the rows that had landed
     (``loaded_at``) by its own clock; ``landed_by`` gives all runs the same
     limit.  An extract without later rows is the same with and without a limit.
+
+    ``erasure`` is applied to clean rows before they are stored.  Which keys
+    are clean is decided on the original values.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, source: ExtractSource,
                  landed_by_clock: bool = False, root: str | None = None, materialize: bool = True,
-                 landed_by: dt.datetime | None = None):
+                 landed_by: dt.datetime | None = None, erasure: Erasure | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.source = source
         self.clocks = clocks_for(spark, base_dir, source.clock_job) if landed_by_clock else None
         self.landed_by = landed_by
+        self.erasure = erasure
+        identity = {"erasure": repr(erasure)} if erasure else {}
         self.store = RunStore(spark, f"{source.table}_classified", root=root, base_dir=base_dir,
-                              landed_by_clock=landed_by_clock, key=source.key, payload=source.payload)
+                              landed_by_clock=landed_by_clock, key=source.key, payload=source.payload, **identity)
         self.materialize = materialize
         self._files: dict | None = None
         self._late: set | None = None
@@ -95,7 +101,8 @@ class ClassifiedExtracts:
             extract = extract.where(F.col("loaded_at") <= clock)
         if self.landed_by is not None:
             extract = extract.where(F.col("loaded_at") <= ts_lit(self.landed_by))
-        return classify_keys(extract, ["extract_id"], list(self.source.key), list(self.source.payload))
+        classified = classify_keys(extract, ["extract_id"], list(self.source.key), list(self.source.payload))
+        return self.erasure.apply_to_struct(classified, "row") if self.erasure else classified
 
     def files(self) -> dict:
         """Fingerprint of the files of each extract."""
@@ -185,12 +192,14 @@ class HistoryReplay:
     ``ignore``   source columns that the history does not hold
     ``after``    a replay whose last run this one continues, with a specification of its own;
                  columns that only this one holds are NULL in earlier versions
+    ``erasure``  what is erased from every clean row before it is compared or stored
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, source: ExtractSource, spec: HistorySpec,
                  start_from_stored: str | None = None, landed_by_clock: bool = False,
                  runs: list[int] | None = None, root: str | None = None, name: str = "history",
-                 landed_by: dt.datetime | None = None, ignore: tuple[str, ...] = (), after=None):
+                 landed_by: dt.datetime | None = None, ignore: tuple[str, ...] = (), after=None,
+                 erasure: Erasure | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.source = source
@@ -199,12 +208,15 @@ class HistoryReplay:
         self.start_from_stored = start_from_stored
         self.ignore = ignore
         self.after = after
-        self.extracts = ClassifiedExtracts(spark, base_dir, source, landed_by_clock, root=root, landed_by=landed_by)
+        self.extracts = ClassifiedExtracts(spark, base_dir, source, landed_by_clock, root=root, landed_by=landed_by,
+                                           erasure=erasure)
         self.clocks = clocks_for(spark, base_dir, source.clock_job)
         self.runs = runs if runs is not None else sorted(self.clocks)
         if after is not None:
             self.runs = [k for k in self.runs if k > after.runs[-1]]
         identity = {"ignore": ignore} if ignore else {}
+        if erasure:
+            identity["erasure"] = repr(erasure)
         self.store = RunStore(spark, name, root=root, base_dir=base_dir, source=repr(source),
                               spec=repr(spec), stored=start_from_stored, landed=landed_by_clock, **identity)
         self.segments = SegmentedRuns(self.store)
@@ -311,6 +323,10 @@ class HistoryReplay:
             aside = set_aside(self._read_segment(prev, "open"), src, self.spec, self.clocks[k])
         self.store.write(aside.withColumn("extract_id", F.lit(k).cast("bigint")), f"aside-{self._run_name(k)}")
 
+    def stores(self) -> list[RunStore]:
+        """Everything that holds rows of this history, what it continues included."""
+        return [self.store, self.extracts.store] + (self.after.stores() if self.after is not None else [])
+
     # -- results --------------------------------------------------------------------
     def run_ids(self, upto: int | None = None) -> list[int]:
         return [k for k, _ in self.plan() if upto is None or k <= upto]
@@ -406,6 +422,9 @@ class WrittenHistory:
             self.segments.write(with_segments(self.make(), self.spec), self._name)
         return self
 
+    def stores(self) -> list[RunStore]:
+        return [self.store]
+
     def _read(self, segment: str, instant: dt.datetime | None = None) -> DataFrame:
         schema = self.run().store.read(self._name).drop(SEGMENT).schema
         return self.segments.read([self._name], segment, schema, instant)

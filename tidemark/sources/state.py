@@ -84,6 +84,7 @@ class RunStore:
         base = (root or state_root(spark)).rstrip("/")
         self.path = f"{base}/tidemark/{job}/{job_fingerprint(job=job, **identity)}"
         self._committed: dict[str, str] = {}
+        self._written: dict[str, str] = {}
 
     def _find(self, name: str) -> tuple[str | None, str]:
         """The committed attempt to write ``name``, if there is one, and the first folder not taken."""
@@ -117,7 +118,8 @@ class RunStore:
     def committed(self, prefix: str = "") -> set[str]:
         """Names of the committed outputs starting with ``prefix``."""
         try:
-            files = self.spark.read.text(f"{self.path}/data/{prefix}*/attempt-*").inputFiles()
+            reader = self.spark.read.option("recursiveFileLookup", True)
+            files = reader.text(f"{self.path}/data/{prefix}*/attempt-*").inputFiles()
         except AnalysisException:
             return set()
         names = set()
@@ -149,7 +151,7 @@ class RunStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         if self._exists(f"{path}/_SUCCESS"):
-            self._committed[name] = path
+            self._committed[name] = self._written[name] = path
         else:
             raise RuntimeError(
                 f"{path} has no _SUCCESS marker; keep "
@@ -160,3 +162,11 @@ class RunStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.run_path(name))
+
+    def remove_written(self) -> None:
+        """Remove the outputs that this object wrote.  Those of earlier jobs stay."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for name, path in list(self._written.items()):
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            del self._written[name], self._committed[name]
