@@ -1,6 +1,7 @@
 """Learned operators: accuracy on held-out rows, recall against brute force, and odd rows."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -116,3 +117,67 @@ def test_urls_are_judged_by_rule_then_by_host(spark):
         5: ("", "", None, "allow"), 6: ("bad.shop.org", "/fr", None, "block"), 7: ("good.org", "/fr/1", "org/fr/", "allow"),
         8: ("notexample.com", "/de/", None, "allow"), 9: ("bad.shop.org", "/a", None, "block"),
         10: ("new.org", "/", None, "allow")}
+
+
+def test_outcomes_follow_the_page(spark):
+    """Made-up pages: long, thin, full of symbols, advertising in its footer, and without html."""
+    long = "Plain words of a long article. " * 40
+    pages = [long, "Short.", "".join(w + "### " for w in long.split()), long + "</article><footer>cheap-pills.example.com", None]
+    rows = [(f"http://a.org/{i}", t and f"<html><nav>{long}</nav><article><p>{t}</article><footer>a.org</footer>"
+             if i != 3 else f"<article>{t}") for i, t in enumerate(pages)]
+    found = url_reputation.page_outcomes(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r.bad for r in found] == [False, True, True, True, None]
+
+
+def test_reputation_follows_its_formula(spark):
+    """Shares computed again with plain numbers, from the widest group down."""
+    outcomes = {"a.x.org": (1, 1), "b.x.org": (0, 9), "y.org": (2, 10), "z.com": (18, 20), "w.z.com": (0, 0), "v.co.uk": (3, 6)}
+    domains = {"a.x.org": "x.org", "b.x.org": "x.org", "y.org": "y.org", "z.com": "z.com", "w.z.com": "z.com", "v.co.uk": "v.co.uk"}
+    suffixes = {"x.org": "org", "y.org": "org", "z.com": "com", "v.co.uk": "co.uk"}
+
+    def grouped(counts, parents):
+        out = {}
+        for name, (bad, n) in counts.items():
+            b, m = out.get(parents[name], (0, 0))
+            out[parents[name]] = (b + bad, m + n)
+        return out
+
+    def strength(counts):
+        groups = [(b, n) for b, n in counts.values() if n]
+        bad, n, k = sum(b for b, _ in groups), sum(n for _, n in groups), len(groups)
+        p = bad / n
+        between = sum(m * (b / m - p) ** 2 for b, m in groups)
+        alike = (between - p * (1 - p) * (k - 1)) / (p * (1 - p) * (n - sum(m * m for _, m in groups) / n - (k - 1)))
+        alike = min(max(alike, 0.001), 0.999)
+        return (1 - alike) / alike
+
+    by_domain = grouped(outcomes, domains)
+    by_suffix = grouped(by_domain, suffixes)
+    prior = dict.fromkeys(by_suffix, sum(b for b, _ in by_suffix.values()) / sum(n for _, n in by_suffix.values()))
+    for counts, below in ((by_suffix, suffixes), (by_domain, domains), (outcomes, None)):
+        s = strength(counts)
+        share = {g: (s * prior[g] + b) / (s + n) for g, (b, n) in counts.items()}
+        if below:
+            prior = {g: share[parent] for g, parent in below.items()}
+    rows = [(h, i < bad) for h, (bad, n) in outcomes.items() for i in range(n)]
+    found = {r.host: r for r in url_reputation.host_reputation(
+        spark.createDataFrame(rows, "host string, bad boolean"), spark.createDataFrame([(h,) for h in outcomes], "host string"),
+    ).collect()}
+    assert found.keys() == outcomes.keys()
+    for host, (_, n) in outcomes.items():
+        assert found[host].bad_share == pytest.approx(share[host])
+        p = share[host]
+        assert found[host].bad_share_bound == pytest.approx(p - 1.645 * (p * (1 - p) / (s + n + 1)) ** 0.5)
+
+
+def test_one_bad_page_does_not_block_a_host(spark):
+    """The prior changes the verdict: by its own share alone, the host with one bad page would be blocked."""
+    rows = [(f"http://h{i}.org/{j}", j < 2) for i in range(1, 20) for j in range(10)]
+    rows += [(f"http://h0.org/{j}", j < 90) for j in range(100)] + [("http://new.org/", True)]
+    outcomes = spark.createDataFrame(rows, "url string, bad boolean")
+    pages = spark.createDataFrame([(1, "http://new.org/", "x"), (1, "http://new.org/", "x"), (2, "http://h0.org/", "y")],
+                                  "page_id long, url string, host string")
+    found = sorted((r.page_id, r.verdict) for r in url_reputation.judge_urls(pages, outcomes, {}).collect())
+    assert found == [(1, "allow"), (1, "allow"), (2, "block")]
+    assert url_reputation.judge_urls(pages.limit(0), outcomes, {}).count() == 0
+    assert {r.verdict for r in url_reputation.judge_urls(pages, outcomes.limit(0), {}).collect()} == {"allow"}

@@ -22,6 +22,7 @@ from tidemark.llm import (
     resampling,
     secret_ledger,
     toxicity,
+    url_reputation,
     vector_codes,
     vector_search,
 )
@@ -154,3 +155,9 @@ def vector_code_table(spark: SparkSession, tables: str) -> DataFrame:
     return vector_codes.with_label_error(codes).select(
         F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(digest).alias("codebooks_sha256"))
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page allowed or blocked by the curated rules, else by what the pages of its host look like."""
+    pages = read_table(spark, sf_dir, "pages")
+    return url_reputation.judge_urls(pages, url_reputation.page_outcomes(pages), URL_RULES)

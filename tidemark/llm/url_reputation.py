@@ -20,6 +20,10 @@ BAD_SHARE, DEVIATIONS = 0.5, 1.645
 #: Suffixes of two labels below which domains are registered.
 COMPOUND_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn",
                      "com.mx", "com.tr", "gov.uk", "net.au", "org.au", "org.uk"]
+#: A page is thin below this many characters of text, and junk from this share of symbols on.
+THIN_TEXT, JUNK_SHARE = 700, 0.02
+#: Words by which pages that only advertise name themselves.
+ADVERTISING = r"(?i)\b(spam|pills|casino|bets|ads)\b"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -69,6 +73,24 @@ def _strength(counts: DataFrame) -> float:
     return (1 - alike) / alike
 
 
+def page_outcomes(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """``url`` and ``bad`` of every page, judged by what the page itself shows.
+
+    Bad pages have hardly any text, are full of symbols, or name themselves as
+    advertising in their text or footer.  Single outcomes are rough: good
+    hosts have thin pages too, which is why hosts are judged by all of theirs.
+    A page without html has no outcome.
+    """
+    html = F.col(html_col).cast("string")
+    article = F.substring_index(F.substring_index(html, "<article>", -1), "</article>", 1)
+    text = F.regexp_replace(article, "<[^>]*>", " ")
+    footer = F.regexp_replace(F.substring_index(html, "<footer>", -1), "<[^>]*>", " ")
+    symbols = F.length("text") - F.length(F.translate("text", "$%#*", ""))
+    return pages.select(F.col(url_col).alias("url"), text.alias("text"), footer.alias("footer")).select(
+        "url", ((F.length("text") < THIN_TEXT) | (symbols >= JUNK_SHARE * F.length("text"))
+                | F.rlike("text", F.lit(ADVERTISING)) | F.rlike("footer", F.lit(ADVERTISING))).alias("bad"))
+
+
 def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     """``bad_share`` and its lower bound ``bad_share_bound`` for every ``host`` of either table.
 
@@ -106,6 +128,9 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], id_
     ``pages``: its id, ``host``, ``path``, ``rule`` (null if none), ``verdict``
     and the host's ``bad_share`` and ``bad_share_bound``.  A null url, or one
     without a scheme, has an empty host, which has a reputation like any other.
+    Repeated rows each get their verdict, and other columns of ``pages`` are
+    ignored, whatever their names.  An empty table gives an empty result; without
+    any outcome every host is allowed.
     """
     host, path = url_parts(F.col(url_col).cast("string"))
     parsed = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
