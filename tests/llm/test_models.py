@@ -153,12 +153,16 @@ def test_reputation_follows_its_formula(spark):
 
     by_domain = grouped(outcomes, domains)
     by_suffix = grouped(by_domain, suffixes)
-    prior = dict.fromkeys(by_suffix, sum(b for b, _ in by_suffix.values()) / sum(n for _, n in by_suffix.values()))
-    for counts, below in ((by_suffix, suffixes), (by_domain, domains), (outcomes, None)):
-        s = strength(counts)
-        share = {g: (s * prior[g] + b) / (s + n) for g, (b, n) in counts.items()}
-        if below:
-            prior = {g: share[parent] for g, parent in below.items()}
+    first, second, s = strength(by_suffix), strength(by_domain), strength(outcomes)
+    overall = sum(b for b, _ in by_suffix.values()) / sum(n for _, n in by_suffix.values())
+    share = {}
+    for host, (bad, n) in outcomes.items():
+        others = [outcomes[h] for h in outcomes if domains[h] == domains[host] and h != host]
+        further = [c for d, c in by_domain.items() if suffixes[d] == suffixes[domains[host]] and d != domains[host]]
+        p = overall
+        for weight, groups in ((first, further), (second, others), (s, [(bad, n)])):
+            p = (weight * p + sum(b for b, _ in groups)) / (weight + sum(m for _, m in groups))
+        share[host] = p
     rows = [(h, i < bad) for h, (bad, n) in outcomes.items() for i in range(n)]
     found = {r.host: r for r in url_reputation.host_reputation(
         spark.createDataFrame(rows, "host string, bad boolean"), spark.createDataFrame([(h,) for h in outcomes], "host string"),

@@ -105,16 +105,20 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     total = by_suffix.agg(F.sum("bad"), F.sum("n")).first()
     overall = (total[0] or 0) / total[1] if total[1] else 0.0
 
-    def shrunk(prior, strength: float) -> Column:
-        return (F.lit(strength) * prior + F.col("bad")) / (F.lit(strength) + F.col("n"))
-
     strengths = [_strength(t) for t in (by_suffix, by_domain, by_host)]
-    suffixes = by_suffix.select("suffix", shrunk(F.lit(overall), strengths[0]).alias("suffix_share"))
-    domains = by_domain.join(suffixes, "suffix").select(
-        "domain", shrunk(F.col("suffix_share"), strengths[1]).alias("domain_share"))
-    share, weight = F.col("bad_share"), F.lit(strengths[2]) + F.col("n")
-    return by_host.join(domains, "domain").select(
-        "host", "n", shrunk(F.col("domain_share"), strengths[2]).alias("bad_share")).select(
+    domains = by_domain.select("domain", "suffix", F.col("bad").alias("domain_bad"), F.col("n").alias("domain_n"))
+    suffixes = by_suffix.select("suffix", F.col("bad").alias("suffix_bad"), F.col("n").alias("suffix_n"))
+
+    def shrunk(prior: Column, strength: float, bad: Column, n: Column) -> Column:
+        return (F.lit(strength) * prior + bad) / (F.lit(strength) + n)
+
+    # What a host knows from its domain, and a domain from its suffix, leaves out its own pages: they count once.
+    c = F.col
+    of_suffix = shrunk(F.lit(overall), strengths[0], c("suffix_bad") - c("domain_bad"), c("suffix_n") - c("domain_n"))
+    of_domain = shrunk(of_suffix, strengths[1], c("domain_bad") - c("bad"), c("domain_n") - c("n"))
+    share, weight = c("bad_share"), F.lit(strengths[2]) + c("n")
+    return by_host.join(domains.join(suffixes, "suffix").drop("suffix"), "domain").select(
+        "host", "n", shrunk(of_domain, strengths[2], c("bad"), c("n")).alias("bad_share")).select(
         "host", "bad_share", (share - DEVIATIONS * F.sqrt(share * (1 - share) / (weight + 1))).alias("bad_share_bound"))
 
 
