@@ -8,13 +8,14 @@ from the last one that is still right, so nothing before it is written again.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.operators.erasure import Erasure
-from tidemark.operators.history import HistorySpec
+from tidemark.operators.history import HistorySpec, unpacked
 from tidemark.plans.replay import ExtractSource, HistoryReplay, WrittenHistory
 from tidemark.sources.state import RunStore, job_fingerprint
 
@@ -64,14 +65,16 @@ class PublishedHistory:
         replay.run()
         state = replay.run_ident(replay.runs[-1])
         if not self.store.is_committed(state):
-            rows = [(folder, replay._state_schema().json()) for folder in replay.folders()]
-            self.store.write(self.store.spark.createDataFrame(rows, "folder string, schema string").coalesce(1), state)
+            layout = replay._state_schema().json(), json.dumps(asdict(replay.spec))
+            rows = [(folder, *layout) for folder in replay.folders()]
+            self.store.write(
+                self.store.spark.createDataFrame(rows, "folder string, schema string, spec string").coalesce(1), state)
         return state
 
-    def _folders(self, state: str) -> tuple[list[str], str]:
-        """A few folders per run."""
+    def _folders(self, state: str) -> tuple[list[str], tuple[str, str]]:
+        """A few folders per run, and how to read them."""
         rows = self.store.read(state).collect()
-        return [r.folder for r in rows], rows[0].schema
+        return [r.folder for r in rows], (rows[0].schema, rows[0].spec)
 
     def corrections(self, old: str, new: str, columns: list[str]) -> DataFrame:
         """Rows to ``remove`` from state ``old`` and to ``add`` to it, so that it equals ``new``.
@@ -80,8 +83,8 @@ class PublishedHistory:
         NULL.  Runs that both states share are not compared row by row: only the
         few differences of the others are looked up there.
         """
-        (was, schema), (now, _) = self._folders(old), self._folders(new)
-        read = _reader(self.store.spark, schema, columns)
+        (was, layout), (now, _) = self._folders(old), self._folders(new)
+        read = _reader(self.store.spark, *layout, columns)
         sides = (read([f for f in was if f not in now]).withColumn("side", F.lit("remove"))
                  .unionByName(read([f for f in now if f not in was]).withColumn("side", F.lit("add"))))
         changed = (sides.groupBy(*columns).agg(F.min("side").alias("action"), F.max("side").alias("_other"))
@@ -93,12 +96,12 @@ class PublishedHistory:
         return changed.alias("c").join(in_both, same, "left_anti").select("action", *columns)
 
 
-def _reader(spark: SparkSession, schema: str, columns: list[str]):
-    types = StructType.fromJson(json.loads(schema))
+def _reader(spark: SparkSession, schema: str, spec: str, columns: list[str]):
+    types, spec = StructType.fromJson(json.loads(schema)), HistorySpec(**json.loads(spec))
 
     def read(folders: list[str]) -> DataFrame:
         rows = spark.read.schema(types).parquet(*folders) if folders else spark.createDataFrame([], types)
-        return rows.select(*columns)
+        return unpacked(rows, spec).select(*columns)
     return read
 
 
