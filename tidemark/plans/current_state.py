@@ -20,7 +20,7 @@ from tidemark.sources.state import RunStore, job_fingerprint
 
 def listing_type1_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last known clean values of every listing, with the extract they came from."""
-    prepare_session(spark)
+    prepare_session(spark, base_dir)
     extracts = ClassifiedExtracts(spark, base_dir, LISTING)
     store = RunStore(spark, "listing_current", base_dir=base_dir)
     cols = LISTING.columns + ["last_extract_id"]

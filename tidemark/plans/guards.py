@@ -11,7 +11,7 @@ from tidemark.sources.tables import read_table
 
 def repeated_customer_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer keys on more than one order, with their row count (the check fails)."""
-    prepare_session(spark)
+    prepare_session(spark, base_dir)
     return check_unique(read_table(spark, base_dir, "orders"), ["o_custkey"])
 
 
@@ -21,5 +21,5 @@ def duplicate_line_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     A history run keyed on this pair must refuse the table as a source
     while this is non-empty.
     """
-    prepare_session(spark)
+    prepare_session(spark, base_dir)
     return check_unique(read_table(spark, base_dir, "lineitem"), ["l_orderkey", "l_linenumber"])

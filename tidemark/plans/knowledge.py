@@ -33,7 +33,7 @@ class KnownHistory:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, root: str | None = None):
-        prepare_session(spark)
+        prepare_session(spark, base_dir)
         self.spark, self.base_dir = spark, base_dir
         self.store = RunStore(spark, "known_status_history", root=root, base_dir=base_dir)
         self.segments = SegmentedRuns(self.store)
